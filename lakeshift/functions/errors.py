@@ -20,9 +20,10 @@ ERROR_RULES = (
      "concurrent_write", "reset_target"),
 )
 
-# Spark's own wording when a file listed at planning time is gone at read time. It is
-# the Parquet counterpart of deleted source files and is recovered the same way.
+# Spark's own wording when a planned data file is gone at read time or when the read
+# is set up. They are the Parquet counterparts of deleted source files.
 SPARK_MISSING_FILE = ("FAILED_READ_FILE.FILE_NOT_EXIST", "deleted_source_files", "repair_source")
+SPARK_MISSING_PATH = ("[PATH_NOT_FOUND]", "deleted_source_files", "repair_source")
 
 UNRECOGNISED = ("other", "fail")
 
@@ -44,7 +45,7 @@ def error_action(message: Column, rules=ERROR_RULES) -> Column:
     return _chain(message, 1, rules)
 
 
-def classify_message(message: str, rules=ERROR_RULES + (SPARK_MISSING_FILE,)) -> tuple[str, str]:
+def classify_message(message: str, rules=ERROR_RULES + (SPARK_MISSING_FILE, SPARK_MISSING_PATH)) -> tuple[str, str]:
     """Driver-side classification of one exception text raised by a copy."""
     for fragment, cls, action in rules:
         if fragment in message:
