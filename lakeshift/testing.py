@@ -30,7 +30,8 @@ def _norm(value, ndigits: int = 6):
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, ndigits)) for k, v in value.items()))
+        # Structs arrive as dicts in field order from DuckDB and as Rows from Spark.
+        return tuple(_norm(v, ndigits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, ndigits) for v in value)
     if hasattr(value, "asDict"):
