@@ -21,10 +21,6 @@ BRONZE_SUFFIXES = ("_bronze_raw", "_bronze", "_bronze_dqerror", "_bronze_raw_dqe
 # The same suffixes for the development schema.
 DEV_BRONZE_SUFFIXES = ("_bronze_raw_dev", "_bronze_dev", "_bronze_raw_dqerror_dev", "_bronze_dqerror_dev")
 
-# Upper bound on distinct container tokens that the candidate expansion broadcasts.
-# Tokens are deduplicated names, so the bound is far above real scopes.
-MAX_BROADCAST_TOKENS = 100_000
-
 
 def scope_rows(t: Tables, type_of_data: str = DEFAULT_TYPE_OF_DATA) -> DataFrame:
     """One row per storage config of an asset whose target has ``type_of_data``.
@@ -123,16 +119,15 @@ def database_candidates(
 ) -> DataFrame:
     """Every sector token crossed with every container token and each suffix.
 
-    The result is by definition the product of two deduplicated token lists, so the
-    container list is broadcast to the sector list once its size is checked against
-    ``MAX_BROADCAST_TOKENS``; suffixes are a literal array exploded in place.
+    The result is by definition the product of two deduplicated token lists (the
+    output itself has that many rows). No broadcast is forced: adaptive execution
+    measures the aggregated token lists at run time and broadcasts the smaller one
+    only when it is under the broadcast threshold. Suffixes are a literal array
+    exploded in place.
     """
     tokens = distinct_names(t, type_of_data)
     sectors = tokens.filter(F.col("kind") == "sector").select(F.col("token").alias("sector_token"))
     containers = tokens.filter(F.col("kind") == "container").select(F.col("token").alias("container_token"))
-    n_containers = containers.count()
-    if n_containers <= MAX_BROADCAST_TOKENS:
-        containers = F.broadcast(containers)
     pairs = sectors.crossJoin(containers)
     suffixes = F.array(*[F.lit(s) for s in candidate_suffixes(schema_name)])
     return pairs.select(
