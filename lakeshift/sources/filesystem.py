@@ -36,8 +36,7 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """Qualified path in URI form, as Spark reports it in ``_metadata.file_path``."""
-        p = self._path(path)
-        return p.getFileSystem(self._conf).makeQualified(p).toUri().toString()
+        return self._path(self.qualify(path)).toUri().toString()
 
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
