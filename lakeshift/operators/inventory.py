@@ -327,7 +327,7 @@ FROM ({TABLE_TARGETS_SQL}) x GROUP BY ALL HAVING count(DISTINCT table_id) >= 2
 OCCUPIED_TARGETS_SQL = f"""
 WITH t AS (SELECT DISTINCT db_name, table_name, target_location FROM ({TABLE_TARGETS_SQL}) x),
 u AS (
-  SELECT g.target_location, count(*) AS n_files, sum(l.size_bytes) AS total_bytes
+  SELECT g.target_location, count(*) AS n_files, CAST(sum(l.size_bytes) AS BIGINT) AS total_bytes
   FROM (SELECT DISTINCT target_location FROM t) g
   JOIN storage_listing l ON starts_with(l.path, g.target_location || '/')
   GROUP BY ALL

@@ -467,7 +467,7 @@ SELECT run_time, list_sort(list(DISTINCT run_date)) AS run_dates, count(*) AS n_
   count(*) FILTER (WHERE status = 'copied') AS n_copied,
   count(*) FILTER (WHERE status = 'failed') AS n_failed,
   count(*) FILTER (WHERE status = 'skipped') AS n_skipped,
-  sum(target_count) FILTER (WHERE status = 'copied') AS rows_copied,
+  CAST(sum(target_count) FILTER (WHERE status = 'copied') AS BIGINT) AS rows_copied,
   count(*) FILTER (WHERE recorded_at >= run_time + INTERVAL 24 HOURS) AS n_late
 FROM (SELECT DISTINCT *, {STATUS_SQL} AS status FROM clone_outcomes) GROUP BY run_time
 """

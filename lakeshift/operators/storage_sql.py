@@ -66,7 +66,7 @@ FROM c LEFT JOIN n ON c.table_location = n.table_location
 FAILED_COPY_LEFTOVERS_SQL = f"""
 WITH f AS (SELECT table_key AS table_name, target_location FROM ({LATEST_SQL})
            WHERE status = 'failed' AND target_location <> '')
-SELECT f.table_name, f.target_location, count(*) AS n_files, sum(l.size_bytes) AS total_bytes,
+SELECT f.table_name, f.target_location, count(*) AS n_files, CAST(sum(l.size_bytes) AS BIGINT) AS total_bytes,
   max(l.modified_at) AS newest
 FROM f JOIN storage_listing l ON starts_with(l.path, f.target_location || '/')
 GROUP BY 1, 2
@@ -84,8 +84,8 @@ GROUP BY loc.table_location, loc.format_mismatch
 
 CONTAINER_MOVE_VOLUME_SQL = f"""
 SELECT regexp_extract(table_location, '{LOCATION_REGEX}', 2) AS container,
-  count(DISTINCT table_location) AS n_tables, count(*) AS n_files, sum(size_bytes) AS total_bytes,
-  sum(num_records) AS total_records, count(*) FILTER (WHERE num_records IS NULL) AS n_unknown_records
+  count(DISTINCT table_location) AS n_tables, count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+  CAST(sum(num_records) AS BIGINT) AS total_records, count(*) FILTER (WHERE num_records IS NULL) AS n_unknown_records
 FROM ({MANIFEST_SQL})
 WHERE regexp_full_match(table_location, '{LOCATION_REGEX}')
   AND lower(regexp_extract(table_location, '{LOCATION_REGEX}', 2)) <> 'uc-managed'
@@ -99,5 +99,5 @@ f AS (
   SELECT array_to_string(seg[1:k], '/') AS folder, CAST(k - 3 AS INT) AS depth, size_bytes
   FROM s, range(3, len(seg)) AS r(k)
 )
-SELECT folder, depth, count(*) AS n_files, sum(size_bytes) AS total_bytes FROM f GROUP BY 1, 2
+SELECT folder, depth, count(*) AS n_files, CAST(sum(size_bytes) AS BIGINT) AS total_bytes FROM f GROUP BY 1, 2
 """
