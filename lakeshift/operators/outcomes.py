@@ -9,12 +9,17 @@ row of a later run.
 two stamps. That is a hash aggregate with map-side partial aggregation: a table with
 a third of all rows is reduced inside each input task before the shuffle, and no
 window sort over a hot key is needed.
+
+Exact repeats are removed on slim rows: only the columns a question needs plus a
+32-byte digest of the whole row, so error texts of several kilobytes are never
+shuffled just to find duplicates.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.functions.errors import error_action, error_class
+from lakeshift.functions.rows import row_digest
 from lakeshift.functions.status import counts_differ, is_copied, is_skipped, outcome_status
 from lakeshift.sources.tables import OUTCOME_SCHEMA, Tables
 
@@ -28,10 +33,15 @@ def table_key() -> Column:
 
 
 def distinct_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once."""
+    """Exact repeated rows counted once (whole rows kept)."""
     return outcomes.distinct()
 
 
+def distinct_slim(outcomes: DataFrame, *columns) -> DataFrame:
+    """Distinct rows reduced to ``columns``: one row per distinct whole row."""
+    return outcomes.select(*columns, row_digest(OUTCOME_SCHEMA).alias("_row")).distinct().drop("_row")
+
+
 def latest_rows(outcomes: DataFrame, *, within_run: bool = False) -> DataFrame:
     """The latest row of each table (of each run and table when ``within_run``).
 
@@ -165,7 +175,7 @@ def count_mismatch_tables(t: Tables) -> DataFrame:
 
 
 def duplicate_success_rows(t: Tables) -> DataFrame:
-    rows = success_rows(distinct_outcomes(t.clone_outcomes))
+    rows = distinct_slim(success_rows(t.clone_outcomes), "table_name", "run_time")
     return (
         rows.groupBy(table_key().alias("table_name"))
         .agg(
@@ -178,17 +188,22 @@ def duplicate_success_rows(t: Tables) -> DataFrame:
 
 def _history(outcomes: DataFrame) -> DataFrame:
     """Per table: distinct attempts, runs, failures, first and last run, latest row."""
-    rows = distinct_outcomes(outcomes).withColumn("status", outcome_status())
-    rest = [c for c in OUTCOME_COLUMNS if c not in ("run_time", "recorded_at")]
-    return rows.groupBy(table_key().alias("table_name")).agg(
+    slim = distinct_slim(
+        outcomes.withColumn("status", outcome_status()), table_key().alias("table_name"), "run_time", "status"
+    )
+    counts = slim.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.countDistinct("run_time").alias("n_runs"),
         F.count_if(F.col("status") == "failed").alias("n_failed"),
         F.min("run_time").alias("first_run"),
         F.max("run_time").alias("last_run"),
         F.max(F.when(F.col("status") == "failed", F.col("run_time"))).alias("last_failure"),
-        F.max(F.struct("run_time", "recorded_at", "status", *rest)).alias("latest"),
     )
+    latest = latest_rows(outcomes).select(
+        F.col("table_key").alias("table_name"),
+        F.struct("run_time", "recorded_at", "status").alias("latest"),
+    )
+    return counts.join(latest, "table_name")
 
 
 def attempt_history(t: Tables) -> DataFrame:
@@ -208,7 +223,10 @@ def stale_failures(t: Tables) -> DataFrame:
 
 
 def run_history_summary(t: Tables) -> DataFrame:
-    rows = distinct_outcomes(t.clone_outcomes).withColumn("status", outcome_status())
+    rows = distinct_slim(
+        t.clone_outcomes.withColumn("status", outcome_status()),
+        "run_time", "run_date", "table_name", "status", "target_count", "recorded_at",
+    )
     late = F.col("recorded_at") >= F.col("run_time") + F.expr(LATE_AFTER)
     return rows.groupBy("run_time").agg(
         F.array_sort(F.collect_set("run_date")).alias("run_dates"),
@@ -236,7 +254,7 @@ def next_runs(outcomes: DataFrame) -> DataFrame:
 
 def late_outcome_rows(t: Tables) -> DataFrame:
     outcomes = t.clone_outcomes
-    rows = distinct_outcomes(outcomes)
+    rows = outcomes.select("table_name", "run_time", "recorded_at")
     runs = next_runs(outcomes)
     joined = rows.join(runs, rows.run_time == runs._run)
     lag = F.floor((F.unix_micros("recorded_at") - F.unix_micros("run_time")) / F.lit(60_000_000)).cast("bigint")

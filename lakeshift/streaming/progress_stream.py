@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshift.functions.rows import row_digest
 from lakeshift.functions.status import is_copied, is_skipped
 from lakeshift.sources.tables import OUTCOME_SCHEMA
 from lakeshift.streaming.common import file_table_stream, job_folder
@@ -20,12 +21,8 @@ from lakeshift.streaming.common import file_table_stream, job_folder
 COLUMNS = ("window_start", "db_name", "n_rows", "n_copied", "n_failed")
 
 
-def row_fingerprint(columns) -> F.Column:
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
-
-
 def hourly_counts(stream: DataFrame) -> DataFrame:
-    unique = stream.withColumn("_fp", row_fingerprint(OUTCOME_SCHEMA.fieldNames())).dropDuplicates(["_fp"])
+    unique = stream.withColumn("_fp", row_digest(OUTCOME_SCHEMA)).dropDuplicates(["_fp"])
     return unique.groupBy(F.window("recorded_at", "1 hour").alias("w"), F.lower("db_name").alias("db_name")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_copied()).alias("n_copied"),
