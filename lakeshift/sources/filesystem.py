@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,19 +71,33 @@ class FileSystem:
         return out
 
 
-def parallel_map(fn, items, workers: int = 16) -> list:
-    """Apply a metadata call to many items from a few driver threads.
+_POOL = None
+_POOL_LOCK = threading.Lock()
+METADATA_THREADS = 16
+
+
+def _pool():
+    global _POOL
+    with _POOL_LOCK:
+        if _POOL is None:
+            from concurrent.futures import ThreadPoolExecutor
+
+            _POOL = ThreadPoolExecutor(max_workers=METADATA_THREADS, thread_name_prefix="lakeshift-metadata")
+        return _POOL
+
+
+def parallel_map(fn, items) -> list:
+    """Apply a metadata call to many items from a few long-lived driver threads.
 
     Used for per-table storage calls (exists, rename, small copies) whose latency,
-    not work, dominates; py4j gives each thread its own connection.
+    not work, dominates. py4j gives each thread its own JVM connection; keeping the
+    threads alive keeps those connections open between calls. Calls made from a
+    pool thread run inline, so nested use cannot exhaust the pool.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     items = list(items)
-    if len(items) <= 1:
+    if len(items) <= 1 or threading.current_thread().name.startswith("lakeshift-metadata"):
         return [fn(i) for i in items]
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
+    return list(_pool().map(fn, items))
 
 
 def escape_partition_value(spark: SparkSession, value: str) -> str:
