@@ -39,8 +39,8 @@ def table_features(t: Tables) -> DataFrame:
         F.lower(F.concat_ws(".", "db_name", "table_name")).alias("table_key"), "table_id",
         F.log1p(F.coalesce("size_bytes", F.lit(0))).alias("log_size"),
         F.log1p(F.coalesce("num_files", F.lit(0))).alias("log_files"),
-        F.size("partition_columns").cast("double").alias("partition_count"),
-        (F.lower(strip_space(F.col("table_format"))) == "delta").cast("double").alias("is_delta"),
+        F.coalesce(F.size("partition_columns").cast("double"), F.lit(0.0)).alias("partition_count"),
+        F.coalesce((F.lower(strip_space(F.col("table_format"))) == "delta").cast("double"), F.lit(0.0)).alias("is_delta"),
     ).dropDuplicates(["table_key"])
     manifest = manifest_files(t)
     listing = t.storage_listing.select(F.col("path").alias("_path"), F.col("size_bytes").alias("_size"),
@@ -69,7 +69,7 @@ def training_examples(t: Tables) -> DataFrame:
 
 
 def fit_risk_model(t: Tables):
-    examples = training_examples(t).join(table_features(t), "table_key")
+    examples = training_examples(t).join(table_features(t), "table_key").fillna(0.0, list(FEATURES))
     train, test = examples.randomSplit([0.8, 0.2], seed=SEED)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

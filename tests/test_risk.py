@@ -28,3 +28,16 @@ def test_model_learns_that_missing_files_predict_failure(spark):
     _, auc, n_train, n_test = fit_risk_model(t)
     assert n_train + n_test == 400 and n_test > 0
     assert auc > 0.95
+
+
+def test_model_scores_every_planned_copy_on_odd_rows(spark):
+    from lakeshift.operators.plan import relocation_plan
+    from lakeshift.operators.risk import failure_risk_model
+
+    from conftest import data_dir
+
+    t = Tables(spark, data_dir("odd"))
+    scored = failure_risk_model(t).collect()
+    planned = relocation_plan(t).filter("action = 'copy'").count()
+    assert len(scored) == planned
+    assert all(0.0 <= r.failure_probability <= 1.0 for r in scored)
