@@ -1,7 +1,7 @@
 """Catalog inventory: what the catalog lists, where tables live and what can move.
 
 All operators work on the catalog snapshot (one row per listed table). A table may
-be listed twice with identical rows, so rows are deduplicated on ``table_id``.
+be listed twice with identical rows, so rows are deduplicated first.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,8 +21,12 @@ TABLE_PREFIX = "tbl_"
 
 
 def catalog_rows(t: Tables) -> DataFrame:
-    """Catalog tables with repeated listings counted once (copies share table_id)."""
-    return t.catalog_tables.dropDuplicates(["table_id"])
+    """Catalog tables with repeated listings counted once.
+
+    A table listed twice gives identical rows, so a plain ``distinct`` (a hash
+    aggregate with map-side partial aggregation) removes the copies.
+    """
+    return t.catalog_tables.distinct()
 
 
 def permanent_rows(t: Tables) -> DataFrame:

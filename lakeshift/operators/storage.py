@@ -23,8 +23,8 @@ DISTINCT_FILES_RSD = 0.01
 
 
 def manifest_files(t: Tables) -> DataFrame:
-    """Manifest rows counted once per file (repeated deliveries are identical)."""
-    return t.file_manifest.dropDuplicates(["file_path"])
+    """Manifest rows counted once per file (repeated deliveries are identical rows)."""
+    return t.file_manifest.distinct()
 
 
 def missing_files(t: Tables) -> DataFrame:
