@@ -13,20 +13,28 @@ from pyspark.sql import functions as F
 DATA_FILE_PATTERN = r"^(([^/_.][^/]*)?/)*[^/_.][^/]*\.parquet$"
 
 
-def ancestors(path: Column) -> Column:
+def ancestors(path: Column, depths: list[int] | None = None) -> Column:
     """Array of every prefix of ``path`` that ends just before a '/'.
 
     For 'a://c@h/x/y.parquet' this gives 'a:', 'a:/', 'a://c@h' and 'a://c@h/x'.
-    ``path`` starts with ``p + '/'`` exactly when ``p`` is in this array.
+    ``path`` starts with ``p + '/'`` exactly when ``p`` is in this array. With
+    ``depths`` (numbers of '/'-separated segments), only prefixes of those depths
+    are produced, which keeps the exploded listing small when the folders looked
+    for all sit at a few depths.
     """
     segments = F.split(path, "/")
-    return F.when(
-        F.size(segments) > 1,
-        F.transform(
-            F.sequence(F.lit(1), F.size(segments) - 1),
-            lambda k: F.array_join(F.slice(segments, 1, k), "/"),
-        ),
-    ).otherwise(F.array().cast("array<string>"))
+    if depths is not None:
+        wanted = F.array(*[F.lit(int(d)) for d in sorted(set(depths))]) if depths else F.array().cast("array<int>")
+        ks = F.filter(wanted, lambda k: k < F.size(segments))
+    else:
+        ks = F.when(F.size(segments) > 1, F.sequence(F.lit(1), F.size(segments) - 1)).otherwise(
+            F.array().cast("array<int>"))
+    return F.transform(ks, lambda k: F.array_join(F.slice(segments, 1, k), "/"))
+
+
+def depth(folder: Column) -> Column:
+    """Number of '/'-separated segments of ``folder`` (its ancestor depth)."""
+    return F.size(F.split(folder, "/"))
 
 
 def relative_to(path: Column, prefix: Column) -> Column:

@@ -11,7 +11,7 @@ from lakeshift.functions.locations import (
     first_folder, is_under_container, location_parts, target_from_parts,
 )
 from lakeshift.functions.names import strip_space
-from lakeshift.functions.paths import ancestors
+from lakeshift.functions.paths import ancestors, depth
 from lakeshift.sources.tables import Tables
 
 DEFAULT_TARGET_CONTAINER = "uc-managed"
@@ -137,13 +137,21 @@ def target_collisions(t: Tables, target_container: str = DEFAULT_TARGET_CONTAINE
     )
 
 
+def folder_depths(folders: DataFrame, folder_col: str) -> list[int]:
+    """Distinct depths of the folders looked for; at most the deepest path's depth."""
+    return [r[0] for r in folders.select(depth(F.col(folder_col))).distinct().collect() if r[0] is not None]
+
+
 def listing_under(listing: DataFrame, folders: DataFrame, folder_col: str) -> DataFrame:
     """Listed files below each folder: rows of ``listing`` joined to ``folders``.
 
     ``path`` starts with ``folder + '/'`` exactly when the folder is one of the
     path's ancestors, so the prefix test is an equi-join on exploded ancestors.
+    Only ancestors at the folders' own depths are exploded (one small aggregate
+    finds those depths), so each listed path usually yields one or two rows.
     """
-    exploded = listing.select("*", F.explode(ancestors(F.col("path"))).alias("_prefix"))
+    depths = folder_depths(folders, folder_col)
+    exploded = listing.select("*", F.explode(ancestors(F.col("path"), depths)).alias("_prefix"))
     return exploded.join(folders, exploded._prefix == folders[folder_col]).drop("_prefix")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeshift.functions.locations import is_under_container, location_parts, target_from_parts
 from lakeshift.functions.names import strip_space
 from lakeshift.functions.paths import ancestors, folders, is_data_file, relative_to
-from lakeshift.operators.inventory import DEFAULT_TARGET_CONTAINER, listing_under, permanent_rows
+from lakeshift.operators.inventory import DEFAULT_TARGET_CONTAINER, folder_depths, listing_under, permanent_rows
 from lakeshift.operators.outcomes import latest_rows
 from lakeshift.sources.tables import Tables
 
@@ -130,8 +130,9 @@ def transaction_log_tables(t: Tables) -> DataFrame:
     )
     # A log file of location L is a path starting with L + '/_delta_log/': the
     # ancestor just before '/_delta_log/' equals L.
+    depths = folder_depths(locations, "_location")
     logs = t.storage_listing.filter(F.col("path").contains(LOG_FOLDER)).select(
-        "path", "modified_at", F.explode(ancestors(F.col("path"))).alias("_prefix")
+        "path", "modified_at", F.explode(ancestors(F.col("path"), depths)).alias("_prefix")
     )
     logs = logs.filter(
         F.substring(F.col("path"), F.length("_prefix") + 1, len(LOG_FOLDER)) == F.lit(LOG_FOLDER)

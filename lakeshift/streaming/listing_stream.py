@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.functions.paths import ancestors, is_data_file, relative_to
+from lakeshift.operators.inventory import folder_depths
 from lakeshift.sources.tables import SCHEMAS
 from lakeshift.streaming.common import file_table_stream, job_folder
 
@@ -25,7 +26,10 @@ def unknown_data_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """Listed data files under a manifest location that no manifest row names."""
     locations = manifest.select(F.col("table_location").alias("_location")).distinct()
     known = manifest.select(F.col("file_path").alias("_known")).distinct()
-    candidates = listing.select("path", "size_bytes", "modified_at", F.explode(ancestors(F.col("path"))).alias("_prefix"))
+    depths = folder_depths(locations, "_location")
+    candidates = listing.select(
+        "path", "size_bytes", "modified_at", F.explode(ancestors(F.col("path"), depths)).alias("_prefix")
+    )
     matched = candidates.join(locations, candidates._prefix == locations._location)
     matched = matched.filter(is_data_file(relative_to(F.col("path"), F.col("_location"))))
     matched = matched.join(known, matched.path == known._known, "left_anti")

@@ -134,3 +134,9 @@ def test_folders(spark):
     got = one(spark, folders, "abfss://c@h/a/b/f.parquet")
     assert [(f.folder, f.depth) for f in got] == [("abfss://c@h", 0), ("abfss://c@h/a", 1), ("abfss://c@h/a/b", 2)]
     assert one(spark, folders, "/local/path/f") == []
+
+
+def test_ancestors_at_chosen_depths(spark):
+    got = one(spark, lambda c: ancestors(c, [3, 9]), "abfss://c@h/x/y.parquet")
+    assert got == ["abfss://c@h"]
+    assert one(spark, lambda c: ancestors(c, []), "abfss://c@h/x") == []
