@@ -37,7 +37,11 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """Qualified path in URI form, as Spark reports it in ``_metadata.file_path``."""
-        return self._path(self.qualify(path)).toUri().toString()
+        return self.uri_of_qualified(self.qualify(path))
+
+    def uri_of_qualified(self, qualified: str) -> str:
+        """URI form of a path already in qualified form (one call instead of two)."""
+        return self._path(qualified).toUri().toString()
 
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
