@@ -48,3 +48,26 @@ def test_progress_stream_counts_each_row_once_across_restarts(spark, scratch_dir
     problem = diff(spark.read.parquet(f"{out}/counts").select("window_start", "db_name", "n_rows", "n_copied", "n_failed"),
                    PROGRESS_STREAM_COUNTS_SQL, root)
     assert problem is None, problem
+
+
+def test_new_file_stream_restarts_without_repeating_output(spark, scratch_dir):
+    import os
+
+    from lakeshift.sources.tables import read_table
+    from lakeshift.streaming.listing_stream import NEW_SOURCE_FILES_STREAM_SQL, start_new_files_stream
+
+    root = data_dir("odd")
+    source = f"{scratch_dir}/incoming"
+    os.makedirs(source)
+    listing = table_path(root, "storage_listing")
+    for i in range(2):
+        duckdb.sql(f"COPY (SELECT * FROM '{listing}' WHERE hash(path) % 2 = {i}) "
+                   f"TO '{source}/part{i}.listing.parquet' (FORMAT PARQUET)")
+    manifest = read_table(spark, root, "file_manifest")
+    out = f"{scratch_dir}/job"
+    start_new_files_stream(spark, source, "part0.*.parquet", manifest, out).awaitTermination()
+    start_new_files_stream(spark, source, "part*.listing.parquet", manifest, out).awaitTermination()
+    found = spark.read.schema("path string, table_location string, size_bytes bigint, modified_at timestamp, "
+                              "batch bigint").parquet(f"{out}/found")
+    problem = diff(found.select("path", "table_location", "size_bytes", "modified_at"), NEW_SOURCE_FILES_STREAM_SQL, root)
+    assert problem is None, problem
