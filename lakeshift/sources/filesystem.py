@@ -113,18 +113,18 @@ def escape_partition_value(spark: SparkSession, value: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that setting
-    gets a fresh temporary folder (as in tests); a cluster session must name one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
+    local session without either gets a fresh temporary folder, as in tests; a
+    cluster session must name one.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="lakeshift-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder
 
 
