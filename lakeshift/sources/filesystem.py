@@ -110,6 +110,9 @@ def escape_partition_value(spark: SparkSession, value: str) -> str:
     return utils.escapePathName(value)
 
 
+_LOCAL_FOLDERS: dict[int, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
@@ -118,11 +121,11 @@ def shared_folder(spark: SparkSession) -> str:
     cluster session must name one.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or _LOCAL_FOLDERS.get(id(sc))
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="lakeshift-")
+        folder = _LOCAL_FOLDERS.setdefault(id(sc), tempfile.mkdtemp(prefix="lakeshift-"))
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder
