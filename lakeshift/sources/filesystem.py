@@ -23,12 +23,23 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = jvm.org.apache.hadoop.fs.Path
         self._file_util = jvm.org.apache.hadoop.fs.FileUtil
+        self._filesystems: dict[str, object] = {}
+        self._lock = threading.Lock()
 
     def _path(self, path: str):
         return self._path_class(path)
 
     def _fs(self, path: str):
-        return self._path(path).getFileSystem(self._conf)
+        """The Hadoop FileSystem of ``path``, cached per scheme and authority."""
+        scheme, sep, rest = path.partition("://")
+        key = f"{scheme}://{rest.split('/', 1)[0]}" if sep else path.split(":", 1)[0] if ":" in path else ""
+        with self._lock:
+            fs = self._filesystems.get(key)
+        if fs is None:
+            fs = self._path(path).getFileSystem(self._conf)
+            with self._lock:
+                self._filesystems[key] = fs
+        return fs
 
     def qualify(self, path: str) -> str:
         """Fully qualified, normalised form of ``path`` (scheme and authority added)."""
@@ -50,10 +61,11 @@ class FileSystem:
         self._fs(path).mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> bool:
-        parent = self._path(target).getParent()
+        target_path = self._path(target)
+        parent = target_path.getParent()
         if parent is not None:
             self._fs(target).mkdirs(parent)
-        return bool(self._fs(source).rename(self._path(source), self._path(target)))
+        return bool(self._fs(source).rename(self._path(source), target_path))
 
     def remove_own(self, path: str) -> None:
         """Remove a folder that this run created (staging); never a caller's path."""
@@ -62,6 +74,28 @@ class FileSystem:
     def copy_tree(self, source: str, target: str) -> None:
         self._file_util.copy(self._fs(source), self._path(source), self._fs(target), self._path(target), False, self._conf)
 
+    def partition_folders(self, path: str, levels: int, limit: int) -> list[str]:
+        """Qualified folders exactly ``levels`` below ``path`` (names not starting
+        with '_' or '.'), found level by level, so calls grow with folders, not
+        files. Raises ``ValueError`` once more than ``limit`` folders are found, or
+        when a data file sits above the partition folders (it would be missed).
+        """
+        current = [self.qualify(path)]
+        for _ in range(levels):
+            found = []
+            for folder in current:
+                for status in self._fs(folder).listStatus(self._path(folder)):
+                    child = status.getPath()
+                    if child.getName().startswith(("_", ".")):
+                        continue
+                    if not status.isDirectory():
+                        raise ValueError(f"data file outside the partition layout: {child.toString()}")
+                    found.append(child.toString())
+                if len(found) > limit:
+                    raise ValueError(f"more than {limit} partition folders under {path}")
+            current = found
+        return current
+
     def data_files(self, path: str) -> list[str]:
         """Qualified paths of files below ``path`` whose names do not start with '_' or '.'."""
         out = []
