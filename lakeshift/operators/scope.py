@@ -79,10 +79,12 @@ def distinct_scope(t: Tables, type_of_data: str = DEFAULT_TYPE_OF_DATA) -> DataF
 
 
 def _raw_names(rows: DataFrame) -> DataFrame:
-    """(kind, raw) pairs of non-NULL sector and container names."""
-    sectors = rows.select(F.lit("sector").alias("kind"), F.col("sector_name").alias("raw"))
-    containers = rows.select(F.lit("container").alias("kind"), F.col("adls_container_name").alias("raw"))
-    return sectors.unionByName(containers).filter(F.col("raw").isNotNull())
+    """(kind, raw) pairs of non-NULL sector and container names, from one pass."""
+    pairs = F.array(
+        F.struct(F.lit("sector").alias("kind"), F.col("sector_name").alias("raw")),
+        F.struct(F.lit("container").alias("kind"), F.col("adls_container_name").alias("raw")),
+    )
+    return rows.select(F.explode(pairs).alias("p")).select("p.kind", "p.raw").filter(F.col("raw").isNotNull())
 
 
 def distinct_names(t: Tables, type_of_data: str = DEFAULT_TYPE_OF_DATA) -> DataFrame:
