@@ -34,6 +34,11 @@ def test_ledger_stream_restarts_from_checkpoint(spark, scratch_dir):
     cols, got = spark_rows(read_state(spark, out))
     _, expected = duckdb_rows(LEDGER_STATE_REBUILD_SQL, root)
     assert got == expected
+    state = read_state(spark, out)
+    for status, name in (("copied", "success"), ("failed", "failure")):
+        ledger = spark.read.parquet(f"{out}/ledgers/{name}")
+        keys = {r[0].lower() for r in ledger.select("table_name").collect()}
+        assert keys == {r[0] for r in state.filter(f"status = '{status}'").select("table_name").collect()}
 
 
 def test_progress_stream_counts_each_row_once_across_restarts(spark, scratch_dir):
