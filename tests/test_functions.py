@@ -94,6 +94,7 @@ def test_parse_config(spark):
         '',
         None,
         '{"kv_de_spn_client_id":"a\\"b", "auditsql_database":"üñî:,x"}',
+        '{"sql_servername":"a"} trailing text',
     ]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_config(F.col("t")).alias("c")).collect()
     first = rows[0].c
@@ -103,6 +104,7 @@ def test_parse_config(spark):
         assert row.c.parsed is False and all(row.c[k] is None for k in CONFIG_KEYS)
     last = rows[4].c
     assert last.kv_de_spn_client_id == 'a"b' and last.auditsql_database == "üñî:,x"
+    assert rows[5].c.parsed is False and rows[5].c.sql_servername is None
 
 
 def test_statements_quote_and_escape(spark):
