@@ -9,6 +9,7 @@ Describe failures become rows with an error; they never abort the listing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ from lakeshift.sources.filesystem import parallel_map
 from lakeshift.sources.tables import SCHEMAS
 
 
+def stable_table_id(db_name: str, table_name: str) -> int:
+    """A 63-bit id that is the same for a table in every run and process."""
+    digest = hashlib.sha256(f"{db_name}\x00{table_name}".encode("utf-8")).digest()
+    return int.from_bytes(digest[:8], "big") & 0x7FFFFFFFFFFFFFFF
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -52,11 +59,11 @@ def table_inventory(spark: SparkSession, databases: list[str] | None = None) ->
         name = f"{_quote(db)}.{_quote(table.name)}" if not table.isTemporary else _quote(table.name)
         try:
             detail = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-            return (hash((db_name, table.name)) & 0x7FFFFFFFFFFFFFFF, db_name, table.name, bool(table.isTemporary),
+            return (stable_table_id(db_name, table.name), db_name, table.name, bool(table.isTemporary),
                     kind, detail.get("provider"), detail.get("location"), None,
                     list(detail.get("partition_columns") or []), None, None, now)
         except Exception as error:
-            return (hash((db_name, table.name)) & 0x7FFFFFFFFFFFFFFF, db_name, table.name, bool(table.isTemporary),
+            return (stable_table_id(db_name, table.name), db_name, table.name, bool(table.isTemporary),
                     kind, None, None, str(error).split("\n")[0], [], None, None, now)
 
     rows = parallel_map(describe, listed)

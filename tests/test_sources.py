@@ -41,3 +41,14 @@ def test_guarded_scan(spark, scratch_dir):
     assert guarded_scan(spark, f"{scratch_dir}/none", "parquet", "a long", missing_ok=True).count() == 0
     with pytest.raises(FileNotFoundError):
         guarded_scan(spark, f"{scratch_dir}/none", "parquet", "a long", missing_ok=False)
+
+
+def test_table_ids_are_stable():
+    from lakeshift.sources.catalog import stable_table_id
+
+    import hashlib
+
+    expected = int.from_bytes(hashlib.sha256(b"db\x00t").digest()[:8], "big") & (2 ** 63 - 1)
+    assert stable_table_id("db", "t") == expected
+    assert stable_table_id("db", "t") != stable_table_id("db", "u")
+    assert 0 <= stable_table_id("db", "t") < 2 ** 63
