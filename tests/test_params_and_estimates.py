@@ -4,7 +4,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshift.functions.config import CONFIG_KEYS
 from lakeshift.operators.inventory import approx_table_size_quantiles_query

@@ -1,7 +1,5 @@
 """Catalog listing, storage listing, manifests and guarded scans on a scratch catalog."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
