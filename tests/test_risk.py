@@ -1,4 +1,4 @@
-"""The risk model learns a planted signal and is judged on held-out tables."""
+"""The risk model learns a planted signal and is evaluated on held-out tables."""
 
 import datetime as dt
 
