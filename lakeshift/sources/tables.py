@@ -98,5 +98,23 @@ class Tables:
             raise ValueError(f"no frame and no folder given for table {name!r}")
         return read_table(self.spark, self.root, name)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str], root: str | None = None) -> "Tables":
+        """Inputs read from catalog tables or views: ``{"clone_outcomes": "ops.outcomes", ...}``.
+
+        Each is cast to its declared schema (by column name), so later steps see the
+        same types whatever the catalog stores.
+        """
+        from pyspark.sql import functions as F
+
+        frames = {}
+        for name, table in names.items():
+            df = spark.table(table)
+            frames[name] = df.select(*[
+                (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in SCHEMAS[name].fields
+            ])
+        return cls(spark, root, **frames)
+
     def with_frames(self, **frames: DataFrame) -> "Tables":
         return Tables(self.spark, self.root, **{**self._frames, **frames})

@@ -50,3 +50,15 @@ def test_table_ids_are_stable():
     assert stable_table_id("db", "t") == expected
     assert stable_table_id("db", "t") != stable_table_id("db", "u")
     assert 0 <= stable_table_id("db", "t") < 2 ** 63
+
+
+def test_tables_from_catalog_views_get_declared_types(spark):
+    from lakeshift.operators.outcomes import ledger_state_rebuild
+    from lakeshift.sources.tables import SCHEMAS, Tables
+
+    from conftest import data_dir
+
+    spark.read.parquet(f"{data_dir('odd')}/clone_outcomes.parquet").createOrReplaceTempView("ops_outcomes")
+    t = Tables.from_catalog(spark, {"clone_outcomes": "ops_outcomes"})
+    assert t.clone_outcomes.schema == SCHEMAS["clone_outcomes"]
+    assert ledger_state_rebuild(t).count() > 0
