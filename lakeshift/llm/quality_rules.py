@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.tables import SPACES, read_corpus, saved, single_spaced, words_of
+from lakeshift.llm.tables import SPACES, WINDOW, read_corpus, saved, single_spaced, with_windows, words_of
 
 # The most frequent words of written English, German, French and Spanish.
 COMMON_WORDS = {
@@ -30,8 +30,6 @@ DIGITS = "0123456789"
 POINTS = r""".,;:!?'"()\-"""
 SYMBOLS = "#*$%&|<>"
 
-WINDOW = 8
-
 
 @dataclass(frozen=True)
 class Limits:
@@ -43,24 +41,19 @@ class Limits:
     min_words: int = 150
 
 
-def repeated_window_words(hashes: Column) -> list[tuple[str, Column]]:
-    """Steps (name, column) that end in ``n_repeat_words``: the words inside windows of
-    WINDOW words that occur twice or more in the text. Apply them one after another."""
-
-    ahead = lambda name, i, *steps: [F.get(name, i + k) for k in steps]
-    windows = F.transform("w4", lambda h, i: F.xxhash64(h, *ahead("w4", i, 4)))
-    places = F.transform("w8", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+def with_repeated_words(df: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: how many of ``words`` lie in windows of WINDOW words that
+    occur twice or more in the text."""
+    df = with_windows(df, "words", "windows")
+    places = F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
-    return [
-        ("w1", hashes),
-        ("w4", F.transform("w1", lambda h, i: F.xxhash64(h, *ahead("w1", i, 1, 2, 3)))),
-        ("w8", F.slice(windows, F.lit(1), F.greatest(F.size("w4") - WINDOW + 1, F.lit(0)))),
-        ("sorted", F.when(F.size(F.array_distinct("w8")) < F.size("w8"), F.sort_array(places))),
-        ("starts", F.sort_array(F.transform(F.filter("sorted", lambda x, i: same(x, F.get("sorted", i - 1)) | same(x, F.get("sorted", i + 1))), lambda x: x["i"]))),
-        ("n_repeat_words", F.coalesce(F.aggregate(
-            F.transform("starts", lambda s, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW)))),
-            F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long")),
-    ]
+    # Only texts with a repeated window are sorted; for the others these columns are null.
+    df = df.withColumn("sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(places)))
+    twice = F.filter("sorted", lambda x, i: same(x, F.get("sorted", i - 1)) | same(x, F.get("sorted", i + 1)))
+    df = df.withColumn("starts", F.sort_array(F.transform(twice, lambda x: x["i"])))
+    reach = F.transform("starts", lambda s, i: F.least(F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - s, F.lit(WINDOW))))
+    covered = F.coalesce(F.aggregate(reach, F.lit(0), lambda a, b: a + b), F.lit(0))
+    return df.withColumn("n_repeat_words", covered.cast("long")).drop("windows", "sorted", "starts")
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -90,8 +83,7 @@ def document_counts(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"), F.length("t").cast("long").alias("n_chars"),
         count_of(SYMBOLS).alias("n_symbols"), count_of(CAPITALS).alias("upper"), count_of(DIGITS).alias("digits"),
         count_of(POINTS).alias("points"), lines.alias("lines"), found.alias("found"), listed.alias("listed"))
-    for name, column in repeated_window_words(F.transform("words", lambda w: F.xxhash64(w))):
-        df = df.withColumn(name, column)
+    df = with_repeated_words(df)
     rest = F.col("word_chars") - F.col("upper") - F.col("digits") - F.col("points") - F.col("n_symbols")
     spaces = F.col("n_chars") - F.col("word_chars")
     common = F.transform("listed", lambda w: (F.size("found") - F.size(F.array_remove("found", w))).cast("long"))
