@@ -15,11 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
-_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWERED = _VALUES.copy()
-_LOWERED[65:91] = _VALUES[97:123]
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 2**64)
+VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LOWERED = VALUES.copy()
+_LOWERED[65:91] = VALUES[97:123]
+BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 2**64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 CHUNK_BYTES = 4 << 20
@@ -68,26 +68,29 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, in order, and where each text's words begin.
-
-    ``lower`` treats A-Z as a-z.
-    """
+def word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends in the bytes of ``text_bytes(texts)``."""
     raw, offsets = text_bytes(texts)
     if not len(raw):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     inside = ~_IS_SPACE[raw]
-    begins = inside.copy()
+    begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(raw))]
     begins[edges] |= inside[edges]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:]
     ends[edges - 1] |= inside[edges - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, in order, and where each text's words begin
+    (one more entry ends the last). ``lower`` treats A-Z as a-z."""
+    raw, offsets = text_bytes(texts)
+    starts, stops = word_places(texts)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_LOWERED if lower else _VALUES)[raw] * powers(_BASE, len(raw)), out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * powers(_INVERSE, len(raw))[starts])
+    np.cumsum((_LOWERED if lower else VALUES)[raw] * powers(BASE, len(raw)), out=sums[1:])
+    hashes = mix((sums[stops] - sums[starts]) * powers(INVERSE, len(raw) + 1)[starts])
     return hashes, np.searchsorted(starts, offsets)
 
 
@@ -101,6 +104,6 @@ def sequence_hashes(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple
         return np.zeros(0, np.uint64), np.zeros(len(first), np.int64)
     total = np.zeros(n, np.uint64)
     for k in range(length):
-        total = total * np.uint64(_BASE) + hashes[k: k + n]
+        total = total * np.uint64(BASE) + hashes[k: k + n]
     at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], counts)
     return mix(total[at]), begin
