@@ -34,7 +34,7 @@ from lakeshift.sources.filesystem import run_folder
 
 FRAME_IDS = 1 << 24
 INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder:
@@ -62,9 +62,11 @@ class WordEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, hashes: list[int], words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array([w for w in encoded.word_ids], np.int64)
-        counts = np.bincount(owners, minlength=len(words)) if len(owners) else np.zeros(len(words), np.int64)
+        # One text of all new words; the place of each id in it tells its word.
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        places = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))
+        ends = np.cumsum([len(w) + 1 for w in words])
+        counts = np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(words))
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
         self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
@@ -91,7 +93,7 @@ class FrameFile:
     """Writes one file of frames; ``close`` adds the index and the seek table."""
 
     def __init__(self, stream):
-        self.stream, self.compressor = stream, zstandard.ZstdCompressor(level=3)
+        self.stream, self.compressor = stream, zstandard.ZstdCompressor(level=1)
         self.frames, self.doc_ids, self.counts = [], [], []
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
@@ -197,7 +199,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
                             [pa.array([reader.doc_ids[i] for i in numbers], pa.int64()), pa.array(starts[:-1], pa.int64()),
                              pa.array([reader.document(i) for i in numbers], pa.binary())], ["doc_id", "start", "ids"])
 
-    return files.select("path", "ids_before").repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    # As many tasks as there were files; without a number, small rows would share one task.
+    tasks = max(1, files.count())
+    return files.select("path", "ids_before").repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def token_files_query(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
