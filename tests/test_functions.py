@@ -142,3 +142,20 @@ def test_ancestors_at_chosen_depths(spark):
     got = one(spark, lambda c: ancestors(c, [3, 9]), "abfss://c@h/x/y.parquet")
     assert got == ["abfss://c@h"]
     assert one(spark, lambda c: ancestors(c, []), "abfss://c@h/x") == []
+
+
+def test_row_digest_sees_single_microseconds(spark):
+    from lakeshift.functions.rows import row_digest
+
+    df = spark.sql("select explode(array(timestamp'2024-01-01 00:00:00.123001', timestamp'2024-01-01 00:00:00.123999')) as at")
+    assert df.select(row_digest(df.schema)).distinct().count() == 2
+
+
+def test_parameters_must_be_exactly_one_object(spark):
+    from lakeshift.functions.config import parse_config
+
+    # Made-up parameter texts, all but the first two deliberately malformed.
+    texts = ['{"ScopeName":"a"}', '{"ScopeName":"b","ScopeName":"c"}', '{"ScopeName":"a"}}', '{"ScopeName":"a"} {"ScopeName":"b"}', "{'ScopeName':'a'}", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = [(r.p.parsed, r.p.ScopeName) for r in rows.select(parse_config(rows.t).alias("p")).collect()]
+    assert found == [(True, "a"), (True, "c")] + [(False, None)] * 5
