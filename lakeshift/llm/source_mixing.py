@@ -23,6 +23,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_PASSES = 2
 BLOCKS = 64
+SLICES = 256
 SHARDS = 8
 
 
@@ -130,10 +131,15 @@ def mixed(docs: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     taken = rows.join(draws, ["source_id", "block"])
     whole = taken.where(~F.col("partly") | (F.col("rest") >= F.col("words")))
     edge = taken.where(F.col("partly") & (F.col("rest") < F.col("words")))
-    # A block across the edge gives its documents in a fixed order while their middle lies before it.
-    amount = F.col("size") * F.col("copies")
-    upto = F.sum(amount).over(Window.partitionBy("source_id", "block").orderBy(uniform(F.lit("edge"), F.col("key")), "key"))
-    edge = edge.withColumn("upto", upto).where(F.col("upto") - amount / 2 <= F.col("rest")).drop("upto")
+    # A block across the edge gives its documents in a fixed order while their middle lies
+    # before it. They are summed by slices of that order, so that no task sorts a whole block.
+    amount, order = F.col("size") * F.col("copies"), uniform(F.lit("edge"), F.col("key"))
+    edge = edge.withColumn("slice", F.floor(order * SLICES).cast("int"))
+    slices = edge.groupBy("source_id", "block", "slice").agg(F.sum(amount).alias("words_in"))
+    earlier = F.sum("words_in").over(Window.partitionBy("source_id", "block").orderBy("slice")) - F.col("words_in")
+    edge = edge.join(slices.select("source_id", "block", "slice", earlier.alias("earlier")), ["source_id", "block", "slice"])
+    upto = F.col("earlier") + F.sum(amount).over(Window.partitionBy("source_id", "block", "slice").orderBy(order, "key"))
+    edge = edge.withColumn("upto", upto).where(F.col("upto") - amount / 2 <= F.col("rest")).drop("upto", "slice", "earlier")
     places = whole.unionByName(edge).select("key", "source_id", "copies", "pass", "shard", uniform(F.lit("place"), F.col("key"), F.col("pass")).alias("place"))
     return places, sources
 

@@ -103,6 +103,15 @@ def test_targets_stop_at_twice_the_size(spark):
     assert targets["a"] == 20 and abs(targets["b"] - 1990) < 11 and abs(sum(targets.values()) - 3015) < 1e-6
 
 
+def test_words_taken_of_each_source_come_near_its_target(spark):
+    rows = [(i, " ".join(words(i, 5 + i % 40)), "ab"[i % 4 == 0]) for i in range(600)]
+    places, sources = source_mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sizes = spark.createDataFrame([(i, len(t.split()), t) for i, t, _ in rows], "doc_id long, size long, text string").selectExpr("xxhash64(doc_id, text) key", "size")
+    taken = {r.source_id: r.taken for r in places.join(sizes, "key").groupBy("source_id").agg({"size": "sum"}).toDF("source_id", "taken").collect()}
+    for r in sources.collect():
+        assert abs(taken[r.source_id] - r.target) <= 45
+
+
 def test_grammar_learns_stems_and_scores_held_out_texts(spark):
     # Made-up texts: "zorgish" stands for an insult.
     rows = [(" ".join(words(i, 30) + ["zorgish"] * (i % 2)) + ".", i % 2) for i in range(80)]
