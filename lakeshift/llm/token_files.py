@@ -35,6 +35,7 @@ from lakeshift.sources.filesystem import run_folder
 FRAME_IDS = 1 << 24
 INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 100
 
 
 class WordEncoder:
@@ -62,13 +63,15 @@ class WordEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, hashes: list[int], words: list[str]) -> None:
-        # One text of all new words; the place of each id in it tells its word.
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        places = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded))
+        # Short texts of new words, quicker than one long text; an id's place tells its word.
         ends = np.cumsum([len(w) + 1 for w in words])
+        starts = range(0, len(words), WORDS_AT_ONCE)
+        encoded = self.tokenizer.encode_batch([" ".join(words[k: k + WORDS_AT_ONCE]) for k in starts], add_special_tokens=False)
+        places = np.array([a for e in encoded for a, _ in e.offsets], np.int64)
+        places += np.repeat([ends[k - 1] if k else 0 for k in starts], [len(e) for e in encoded])
         counts = np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(words))
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
-        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+        self.ids = np.concatenate([self.ids, np.array([i for e in encoded for i in e.ids], np.uint32)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
