@@ -2,8 +2,8 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question keeps its
 template when only its values change. Windows of eight template words of the documents
-are hash-joined with those of the benchmark. Windows that line up form a match if their
-slots agree: one value in the question always stands for one value in the document.
+are hash-joined with those of the benchmark. A window matches unless one name in the
+question stands for two in the document; numbers and units may be equal by chance.
 Everything is DataFrame expressions.
 """
 
@@ -40,10 +40,12 @@ def with_templates(texts: DataFrame) -> DataFrame:
 
 
 def slots(at: Column) -> Column:
-    """Placeholders of the window that begins at ``at``, with the words behind them."""
+    """Placeholders of the window that begins at ``at``, with the words behind them in
+    small letters, without punctuation around them or a possessive ending."""
     part = F.slice("template", at + 1, WINDOW)
-    values = F.transform(part, lambda t, i: F.struct(t.rlike(f"[{NAME}{NUMBER}{UNIT}]").alias("slot"), F.get("words", at + i).alias("value")))
-    return F.transform(values, lambda v: F.when(v["slot"], v["value"]))
+    bare = lambda word: F.regexp_replace(F.lower(word), r"""^[.,;:!?"'()]+|(?:['’]s)?[.,;:!?"'’()]*$""", "")
+    return F.transform(part, lambda t, i: F.when(t.rlike(f"[{NAME}{NUMBER}{UNIT}]"), F.struct(
+        t.contains(NAME).alias("name"), bare(F.get("words", at + i)).alias("value"))))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1) -> DataFrame:
@@ -74,11 +76,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1)
     pairs = hit.join(items, "window").select(
         "key", "doc_id", "item_id", "at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda p: p["item_slots"].isNotNull()).alias("pairs"))
-    lined_up = pairs.groupBy("key", "doc_id", "item_id", "shift").agg(
+    names = F.filter("pairs", lambda p: p["item_slots"]["name"])
+    one_name = F.size(F.array_distinct(names)) == F.size(F.array_distinct(F.transform(names, lambda p: p["item_slots"])))
+    lined_up = pairs.where(one_name).groupBy("key", "doc_id", "item_id", "shift").agg(
         F.min("at").alias("position"), F.count("*").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    one_value = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
     changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["doc_slots"]))
-    lined_up = lined_up.where(one_value & (F.col("n_windows") >= least_windows))
+    lined_up = lined_up.where(F.col("n_windows") >= least_windows)
     return (lined_up.withColumn("n_changed", changed).groupBy("key", "doc_id", "item_id")
             .agg(F.min("position").alias("position"), F.sum("n_windows").alias("n_windows"), F.min("n_changed").alias("n_changed")))
 

@@ -97,6 +97,16 @@ def test_changed_numbers_still_match_a_question(spark):
     assert [(r.doc_id, r.item_id, r.n_changed) for r in found] == [(1, 5, 2)]
 
 
+def test_values_that_were_equal_by_chance_and_punctuation_do_not_hide_a_question(spark):
+    # Made-up questions.
+    rolls = "a baker packs 12 rolls in 12 boxes every day how many rolls"
+    anna = "yesterday Anna bought some bread and then Anna ate half of it how much is left"
+    rows = [(1, rolls.replace("12", "15", 1).replace("12", "9")), (2, anna.replace("then Anna", "then Anna,")), (3, "yesterday Tom bought some bread and then Paul")]
+    items = spark.createDataFrame([(5, rolls), (6, anna)], "item_id long, text string")
+    found = template_match.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_changed) for r in found) == [(1, 5, 2), (2, 6, 0)]
+
+
 def test_targets_stop_at_twice_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     targets = {r.source: r.target for r in source_mixing.source_targets(sizes).collect()}
