@@ -138,3 +138,13 @@ def test_forest_tells_random_strings_from_words(spark):
     labelled = found.withColumn("is_secret", found.candidate.rlike("^[0-9a-f]{40}$"))
     judged = secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"), labelled).collect()
     assert len(judged) == 120 and all(r.is_secret == (len(r.candidate) == 40) for r in judged)
+
+
+def test_every_credential_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    first, second = "AKIA" + "Q7" * 8, "wJalr/" + "x9Kq" * 8 + "=="
+    text = f'{{"id":"{first}","secret":"{second}"}} and ACCESS_KEY_OF_THE_BUILD={first} password=short1234'
+    found = candidates(spark.createDataFrame([(1, text, None)], "doc_id long, text string, source string")).orderBy("position", "part").collect()
+    assert [(r.position, r.part, r.candidate) for r in found] == [
+        (0, 0, first), (0, 1, second), (2, 0, "ACCESS_KEY_OF_THE_BUILD"), (2, 1, first), (3, 0, "password=short1234")]
+    assert [r.key_before for r in found] == [0, 1, 0, 1, 1]  # the word before the last one names a key
