@@ -33,7 +33,7 @@ def relocation_plan_rows(
     target_container: str = DEFAULT_TARGET_CONTAINER,
     copy_formats=DEFAULT_COPY_FORMATS,
 ) -> DataFrame:
-    """The plan with the catalog columns a copy needs (table_id, partition columns)."""
+    """The plan with the catalog columns a copy needs (table_id, format, partition columns)."""
     rows = plan_candidates(t, type_of_data, schema_name).withColumn("p", location_parts(F.col("table_location")))
     fmt = F.lower(strip_space(F.col("table_format")))
     target = target_from_parts(F.col("p"), target_container)
@@ -62,6 +62,7 @@ def relocation_plan_rows(
         action.alias("action"),
         reason.alias("reason"),
         "partition_columns",
+        fmt.alias("table_format"),
     )
     shared = (
         planned.filter(F.col("action") == "copy")
@@ -75,7 +76,7 @@ def relocation_plan_rows(
         F.when(collides, F.lit(None).cast("string")).otherwise(F.col("target_location")).alias("target_location"),
         F.when(collides, F.lit("failed")).otherwise(F.col("action")).alias("action"),
         F.when(collides, F.lit("target_collision")).otherwise(F.col("reason")).alias("reason"),
-        "partition_columns",
+        "partition_columns", "table_format",
     )
 
 

@@ -74,27 +74,11 @@ class FileSystem:
     def copy_tree(self, source: str, target: str) -> None:
         self._file_util.copy(self._fs(source), self._path(source), self._fs(target), self._path(target), False, self._conf)
 
-    def partition_folders(self, path: str, levels: int, limit: int) -> list[str]:
-        """Qualified folders exactly ``levels`` below ``path`` (names not starting
-        with '_' or '.'), found level by level, so calls grow with folders, not
-        files. Raises ``ValueError`` once more than ``limit`` folders are found, or
-        when a data file sits above the partition folders (it would be missed).
-        """
-        current = [self.qualify(path)]
-        for _ in range(levels):
-            found = []
-            for folder in current:
-                for status in self._fs(folder).listStatus(self._path(folder)):
-                    child = status.getPath()
-                    if child.getName().startswith(("_", ".")):
-                        continue
-                    if not status.isDirectory():
-                        raise ValueError(f"data file outside the partition layout: {child.toString()}")
-                    found.append(child.toString())
-                if len(found) > limit:
-                    raise ValueError(f"more than {limit} partition folders under {path}")
-            current = found
-        return current
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small new file whole; a file already there is an error."""
+        out = self._fs(path).create(self._path(path), False)
+        out.write(bytearray(text.encode()))
+        out.close()
 
     def data_files(self, path: str) -> list[str]:
         """Qualified paths of files below ``path`` whose names do not start with '_' or '.'."""

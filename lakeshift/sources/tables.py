@@ -35,6 +35,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("partition_columns", T.ArrayType(_S)), ("size_bytes", _L), ("num_files", _L),
         ("listed_at", _TS),
     ),
+    "catalog_after_cutover": _schema(
+        ("table_id", _L), ("db_name", _S), ("table_name", _S), ("table_type", _S), ("table_format", _S),
+        ("table_location", _S), ("describe_error", _S), ("listed_at", _TS),
+    ),
     "file_manifest": _schema(
         ("file_path", _S), ("table_id", _L), ("table_location", _S), ("partition_path", _S),
         ("size_bytes", _L), ("num_records", _L), ("modified_at", _TS), ("manifest_at", _TS),
