@@ -4,7 +4,11 @@ Numbers, names and units are replaced by typed placeholders, so a question keeps
 template when only its values change. Windows of eight template words of the documents
 are hash-joined with those of the benchmark. A window matches unless one name in the
 question stands for two in the document; numbers and units may be equal by chance.
-Everything is DataFrame expressions.
+A capitalised word that opens a sentence may be a name or not, so each text has two
+templates. Everything is DataFrame expressions.
+
+A bitmap of fixed size tells which windows may be in the benchmark. Only those leave a
+document's row, with the values behind their placeholders; no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.tables import WINDOW, read_corpus, saved, single_spaced, with_windows, words_of
+from lakeshift.llm.tables import WINDOW, packed, read_corpus, saved, single_spaced, with_windows, words_of
 
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons pound pounds ml l liter liters litre litres "
@@ -22,21 +26,40 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton ton
 LITERALS = 4
 
 
-def template(words: Column) -> Column:
+# The bitmap of benchmark windows has so many entries of 64 bits: 2 MB. A larger benchmark
+# lets more windows through to the join, which decides.
+BITMAP = 1 << 18
+
+
+def template(words: Column, openers: bool) -> Column:
     """One template word for each of ``words``. Capitalised words after a small letter or
-    comma are names; case and punctuation are dropped from all others."""
+    comma are names, and with ``openers`` all capitalised words; case and punctuation are
+    dropped from all others."""
     text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'’-]*", NAME)
+    text = F.regexp_replace(text, r"(?<= )\p{Lu}[\p{L}'’-]*" if openers else r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'’-]*", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     text = F.lower(F.regexp_replace(text, r"""[.,;:!?"'()]+""", ""))
     text = F.regexp_replace(text, f"(?<= )(?:{'|'.join(UNITS)})(?= )", UNIT)
-    return F.split(F.substring(text, 2, 2**31 - 1), " ")
+    return F.split(F.substring(text, 2, F.length(text) - 2), " ")
 
 
-def with_templates(texts: DataFrame) -> DataFrame:
+def with_templates(texts: DataFrame, openers: bool) -> DataFrame:
     """Replace ``text`` by its ``words``, ``template`` and ``windows``; a null text has none."""
     df = texts.withColumn("words", words_of(single_spaced(F.coalesce("text", F.lit(""))))).drop("text")
-    return with_windows(df.withColumn("template", template(F.col("words"))), "template", "windows")
+    return with_windows(df.withColumn("template", template(F.col("words"), openers)), "template", "windows")
+
+
+def bitmap(windows: DataFrame) -> Column:
+    """One value, an array of BITMAP numbers of 64 bits, with a bit set for each ``window``."""
+    bits = windows.select(F.pmod("window", F.lit(64 * BITMAP)).alias("bit"))
+    bits = bits.groupBy(F.floor(F.col("bit") / 64).alias("id")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 64).cast("int"))).alias("bits"))
+    every = windows.sparkSession.range(BITMAP).join(bits, "id", "left")
+    return every.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda b: b["bits"]).alias("bits")).scalar()
+
+
+def may_hold(bits: Column, window: Column) -> Column:
+    bit = F.pmod(window, F.lit(64 * BITMAP))
+    return F.call_function("getbit", F.get(bits, F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1
 
 
 def slots(at: Column) -> Column:
@@ -57,22 +80,25 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1)
     equal in both give one match. Null and empty texts match nothing, and neither do items
     or documents under eight words. ``benchmark`` has ``item_id`` and ``text``.
     """
-    items = with_templates(benchmark.select("item_id", "text").distinct())
-    items = items.select("item_id", F.posexplode_outer("windows").alias("item_at", "window"), "words", "template")
-    items = items.withColumn("item_slots", slots(F.col("item_at"))).drop("words", "template")
+    def known(openers: bool) -> DataFrame:
+        items = with_templates(benchmark.select("item_id", "text").distinct(), openers)
+        items = items.select("item_id", F.posexplode_outer("windows").alias("item_at", "window"), "words", "template")
+        return items.withColumn("item_slots", slots(F.col("item_at"))).drop("words", "template")
+
+    # Where no name opens a sentence, both templates give the same windows.
+    items = known(False).unionByName(known(True)).distinct()
     items = saved(items.where(F.size(F.filter("item_slots", lambda s: s.isNull())) >= LITERALS), "benchmark-windows")
+    bits = bitmap(items)
 
-    # The outer form of posexplode: the plain one adds a filter on the windows, which Spark
-    # would move below their computation, repeating it for every word.
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    windows = with_templates(keyed).select("key", F.posexplode_outer("windows").alias("at", "window"))
-    hits = windows.join(items.select("window").distinct(), "window", "left_semi").distinct()
-    hits = saved(hits.groupBy("key").agg(F.collect_list(F.struct("at", "window")).alias("hits")), "template-hits")
-
-    # Only the texts with a hit are taken apart again, to compare their slots.
-    hit = with_templates(keyed.join(hits, "key").dropDuplicates(["key"]))
-    hit = hit.select("key", "doc_id", "words", "template", F.explode("hits").alias("hit"))
-    hit = hit.select("key", "doc_id", F.col("hit.at").alias("at"), F.col("hit.window").alias("window"), slots(F.col("hit.at")).alias("doc_slots"))
+
+    def met(openers: bool) -> DataFrame:
+        # The outer form of posexplode: the plain one adds a filter on the windows, which Spark
+        # would move below their computation, repeating it for every word.
+        windows = with_templates(keyed, openers).select("key", "doc_id", "words", "template", F.posexplode_outer("windows").alias("at", "window"))
+        return windows.where(may_hold(bits, F.col("window"))).select("key", "doc_id", "at", "window", slots(F.col("at")).alias("doc_slots"))
+
+    hit = saved(met(False).unionByName(met(True)).distinct(), "template-hits")
     pairs = hit.join(items, "window").select(
         "key", "doc_id", "item_id", "at", (F.col("at") - F.col("item_at")).alias("shift"),
         F.filter(F.arrays_zip("item_slots", "doc_slots"), lambda p: p["item_slots"].isNotNull()).alias("pairs"))
@@ -88,8 +114,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1)
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that match no benchmark item, with all their columns."""
-    found = contaminated(docs, benchmark).select(F.col("key").alias("found_key")).distinct()
-    return docs.join(found, F.xxhash64(docs["doc_id"], docs["text"]) == F.col("found_key"), "left_anti")
+    found = contaminated(docs, benchmark).select("key").distinct()
+    return packed(docs).join(found, F.xxhash64("row.doc_id", "row.text") == F.col("key"), "left_anti").select("row.*")
 
 
 def contaminated_documents_query(spark: SparkSession, folder: str) -> DataFrame:
