@@ -1,9 +1,10 @@
 """Toxicity: a weighted finite-state grammar over clauses.
 
-Three small transducers run one after another over the words of a clause. The first
-turns words into classes (insult, threat, target, negation, report, other), the second
-marks what a negation governs, the third what is reported speech. What comes out names
-the pattern of each insult or threat, such as ``insult:plain`` or ``threat:reported``.
+Small transducers run one after another over the words of a clause. The first turns words
+into classes (insult, threat, target, negation, report, other), the second tells threats
+against the person spoken to from mere talk of violence, the third marks what a negation
+governs, the last what is reported speech. What comes out names the pattern of each insult
+or threat, such as ``plain`` or ``threat reported``.
 Insult stems and pattern weights are learned from labelled documents; a document's
 score is the chance that at least one of its matched clauses is toxic.
 """
@@ -21,20 +22,23 @@ from pyspark.sql import functions as F
 from lakeshift.llm.tables import read_corpus, saved
 
 # Function words of the grammar in English, German, French and Spanish.
-TARGETS = "you your he she they them him du dich dir ihr er sie tu toi te vous il elle ils tú te usted él ella ellos".split()
+ADDRESSED = "you your yourself du dich dir deine euch tu toi te vous tú ti usted ustedes".split()
+TARGETS = "he she they them him ihr er sie il elle ils él ella ellos".split()
 NEGATIONS = "not never no isn't aren't nicht nie kein keine pas jamais ne no nunca".split()
 REPORTS = "said says wrote called quoted sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó".split()
 THREATS = "kill hurt destroy murder töten umbringen zerstören tuer détruire frapper matar destruir golpear".split()
 
 NEGATION_REACH = 3
+# Words between a threat and the person it is aimed at.
+THREAT_REACH = 3
 STEM_LENGTHS = range(3, 9)
 CLAUSE_END = re.compile(r"[.!?;\n]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 # What a pattern is worth before any labelled clause is seen, counted as PRIOR_CLAUSES clauses.
-PRIORS = {"plain": 0.9, "aimed": 0.95, "negated": 0.6, "reported": 0.6}
+PRIORS = {"plain": 0.9, "aimed": 0.95, "negated": 0.6, "reported": 0.6,
+          "threat": 0.9, "threat negated": 0.1, "threat reported": 0.1}
 PRIOR_CLAUSES = 4
-THREAT_WEIGHT = 0.3
 # The share of toxic texts that makes a stem common.
 COMMON = 0.05
 
@@ -54,7 +58,7 @@ class Matcher:
 
     def __init__(self, grammar: Grammar):
         self.grammar = grammar
-        self.classes = {w: c for c, words in (("target", TARGETS), ("report", REPORTS), ("negation", NEGATIONS), ("threat", THREATS)) for w in words}
+        self.classes = {w: c for c, words in (("target", TARGETS), ("addressed", ADDRESSED), ("report", REPORTS), ("negation", NEGATIONS), ("threat", THREATS)) for w in words}
         stems = sorted(grammar.stems, key=lambda s: (-len(s), s))
         ways = [re.escape(s) for s in stems] + [re.escape(w) + r"\b" for w in THREATS]
         self.trigger = re.compile(r"\b(?:" + "|".join(ways) + ")")
@@ -66,8 +70,14 @@ class Matcher:
             if weight is not None:
                 yield "insult", weight
             else:
-                kind = self.classes.get(word, "other")
-                yield kind, THREAT_WEIGHT if kind == "threat" else 0.0
+                yield self.classes.get(word, "other"), 1.0
+
+    def aimed_threats(self, symbols):
+        """Keep a threat only if the person spoken to is within THREAT_REACH words of it."""
+        symbols = list(symbols)
+        for i, (kind, weight) in enumerate(symbols):
+            near = symbols[max(0, i - THREAT_REACH): i + THREAT_REACH + 1]
+            yield "other" if kind == "threat" and not any(k == "addressed" for k, _ in near) else kind, weight
 
     def negated(self, symbols):
         """Mark insults and threats that follow a negation within NEGATION_REACH words."""
@@ -82,9 +92,11 @@ class Matcher:
         for kind, weight, negated in symbols:
             if kind == "report":
                 state = "reported"
-            elif kind == "target" and state == "start":
+            elif kind in ("target", "addressed") and state == "start":
                 state = "aimed"
-            elif kind in ("insult", "threat"):
+            elif kind == "threat":
+                yield "threat reported" if state == "reported" else "threat negated" if negated else "threat", weight
+            elif kind == "insult":
                 yield "reported" if state == "reported" else "negated" if negated else "aimed" if state == "aimed" else "plain", weight
 
     def clauses(self, text: str):
@@ -96,7 +108,7 @@ class Matcher:
             start = max(text.rfind(c, 0, hit.start()) for c in ".!?;\n") + 1
             stop = CLAUSE_END.search(text, hit.end())
             end = stop.start() if stop else len(text)
-            found = list(self.patterns(self.negated(self.word_classes(WORD.findall(text[start:end])))))
+            found = list(self.patterns(self.negated(self.aimed_threats(self.word_classes(WORD.findall(text[start:end]))))))
             if found:
                 yield max(found, key=lambda f: self.grammar.patterns.get(f[0], PRIORS[f[0]]) * f[1])
 
@@ -186,8 +198,13 @@ def toxicity(grammar: Grammar):
 
 def toxicity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, from labels of two thirds of the doc_ids; the rest is held out."""
+    most = 4000
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labels = read_corpus(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull())
-    score = toxicity(learned_grammar(docs.join(labels.select("doc_id", "toxic"), "doc_id")))
+    # The labels choose which texts are read for learning, so no others are moved.
+    chosen = [labels.where(F.col("toxic") == t).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for t in (0, 1)]
+    chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
+    labelled = saved(docs.join(chosen, "doc_id"), "labelled-documents")
+    score = toxicity(learned_grammar(labelled, most))
     return docs.select("doc_id", held_out.alias("held_out"), score("text").alias("score")).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
