@@ -148,3 +148,43 @@ def test_every_credential_of_a_word_is_a_candidate(spark):
     assert [(r.position, r.part, r.candidate) for r in found] == [
         (0, 0, first), (0, 1, second), (2, 0, "ACCESS_KEY_OF_THE_BUILD"), (2, 1, first), (3, 0, "password=short1234")]
     assert [r.key_before for r in found] == [0, 1, 0, 1, 1]  # the word before the last one names a key
+
+
+def test_a_threat_counts_only_when_aimed_at_somebody():
+    matcher = toxicity.Matcher(toxicity.Grammar())
+    war = "The army will destroy the town. They kill the king. Soldiers hurt the horses. A fire can destroy a forest. Wars kill."
+    assert matcher.score("I will kill you") > 0.7 > 0.3 > matcher.score(war * 20)
+    assert matcher.score("I will not hurt you") < 0.3 and matcher.score("ich werde dich töten") > 0.7
+
+
+def test_names_that_open_sentences_may_change(spark):
+    # Made-up questions.
+    item = "Tom has 3 red apples. Anna buys 5 ripe pears. Paul eats 2 of them. Who has more?"
+    other = item.replace("Tom", "Eve").replace("Anna", "Max").replace("Paul", "Ida").replace("3", "8")
+    rows = [(1, f"Well then. {other} Nobody knows."), (2, "The cat has slept. Dogs buy nothing ripe. Birds eat some of them."), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' key", "1 found_key")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in template_match.contaminated(docs, items).collect()} == {(1, 5)}
+    assert sorted(r.doc_id for r in template_match.decontaminated(docs, items).collect()) == [2, 3, 4]
+
+
+def test_texts_are_weighed_alike_at_every_length(spark):
+    good = [" ".join(words(i, 30)) for i in range(60)]
+    odd = [("Der " * 400, 100), (None, 102), ("", 103), (" ".join(good), 104)] + [("x#$ qq%", i) for i in range(200, 240)]
+    docs = spark.createDataFrame([(t, i) for i, t in enumerate(good)] + odd, "text string, doc_id long")
+    drawn = {r.doc_id: r.log_weight for r in importance_sampling.resampled(docs, docs.where("doc_id < 60")).collect()}
+    assert set(range(60)) <= set(drawn) and drawn[102] == drawn[103] == 0 and 104 in drawn and 100 not in drawn and max(drawn) < 200
+
+
+def test_long_texts_are_weighed_part_by_part(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    texts = pa.array(["ab cd ef gh", None, "x" * 50, "one two three four five six", ""])
+    whole = [(rows.tolist(), t.to_pylist()) for t, rows in importance_sampling.parts(texts)]
+    monkeypatch.setattr(importance_sampling, "PART_BYTES", 12)
+    cut = {}
+    for t, rows in importance_sampling.parts(texts):
+        for row, text in zip(rows.tolist(), t.to_pylist()):
+            cut[row] = cut.get(row, b"") + (text.encode() if isinstance(text, str) else text or b"")
+    assert whole == [([0, 1, 2, 3, 4], texts.to_pylist())] and cut == {i: (t or "").encode() for i, t in enumerate(texts.to_pylist())}
