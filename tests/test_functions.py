@@ -159,3 +159,10 @@ def test_parameters_must_be_exactly_one_object(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     found = [(r.p.parsed, r.p.ScopeName) for r in rows.select(parse_config(rows.t).alias("p")).collect()]
     assert found == [(True, "a"), (True, "c")] + [(False, None)] * 5
+
+
+def test_text_after_the_object_never_parses(spark):
+    good = '{"ScopeName": "s"}'
+    texts = [good, f" {good}\n", good + "] junk", good + "]{", good + "]", good + ",", good + f", {good}", good + f", {good}] x", good + " x", "{}"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r.p.parsed for r in rows.select(parse_config(rows.t).alias("p")).collect()] == [True, True] + [False] * 7 + [True]
