@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeshift.sources.filesystem import run_folder
+from lakeshift.sources.filesystem import FileSystem, run_folder
 
 
 def file_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``file_glob``.
 
-    New files dropped into the folder are picked up as they arrive; each trigger
-    takes at most ``max_files_per_trigger`` files.
+    If ``file_glob`` names a folder in there, that is one table of many files, and all of
+    them are streamed. New files are picked up as they arrive. A trigger takes files of
+    about ``max_bytes_per_trigger``, so many small ones share a micro-batch.
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
+    table = f"{folder.rstrip('/')}/{file_glob}"
+    if FileSystem(spark).is_folder(table):
+        return stream.parquet(table)
+    return stream.option("pathGlobFilter", file_glob).parquet(folder)
 
 
 def job_folder(spark: SparkSession, purpose: str, folder: str | None) -> str:

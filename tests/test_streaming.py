@@ -76,3 +76,22 @@ def test_new_file_stream_restarts_without_repeating_output(spark, scratch_dir):
                               "batch bigint").parquet(f"{out}/found")
     problem = diff(found.select("path", "table_location", "size_bytes", "modified_at"), NEW_SOURCE_FILES_STREAM_SQL, root)
     assert problem is None, problem
+
+
+def folder_tables(root, folder):
+    """The tables that the streams read, each as a folder of three files."""
+    import os
+
+    for name in ("clone_outcomes", "storage_listing", "file_manifest"):
+        os.makedirs(f"{folder}/{name}.parquet")
+        for i in range(3):
+            duckdb.sql(f"COPY (SELECT * FROM '{table_path(root, name)}' t WHERE hash(t) % 3 = {i}) "
+                       f"TO '{folder}/{name}.parquet/part-{i}.parquet' (FORMAT PARQUET)")
+
+
+def test_new_file_stream_reads_a_folder_of_files(spark, scratch_dir):
+    from lakeshift.streaming.listing_stream import NEW_SOURCE_FILES_STREAM_SQL, new_source_files_stream_query
+
+    folder_tables(data_dir("odd"), scratch_dir)
+    problem = diff(new_source_files_stream_query(spark, scratch_dir), NEW_SOURCE_FILES_STREAM_SQL, data_dir("odd"))
+    assert problem is None, problem
