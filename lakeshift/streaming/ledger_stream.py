@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.functions.status import outcome_status
+from lakeshift.sources.ledger_store import by_partition
 from lakeshift.sources.tables import OUTCOME_SCHEMA
 from lakeshift.streaming.common import file_table_stream, job_folder
 
@@ -40,7 +41,7 @@ def _write_snapshot(folder: str):
             "run_date", "run_time", "source_count", "target_count", "error_reason",
         ).write.mode("overwrite").parquet(f"{folder}/state")
         for status, name in (("copied", "success"), ("failed", "failure")):
-            (rows.filter(F.col("status") == status).select(*COLUMNS)
+            (by_partition(rows.filter(F.col("status") == status).select(*COLUMNS))
              .write.mode("overwrite").partitionBy("db_name").parquet(f"{folder}/ledgers/{name}"))
         rows.unpersist()
     return write

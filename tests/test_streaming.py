@@ -95,3 +95,11 @@ def test_new_file_stream_reads_a_folder_of_files(spark, scratch_dir):
     folder_tables(data_dir("odd"), scratch_dir)
     problem = diff(new_source_files_stream_query(spark, scratch_dir), NEW_SOURCE_FILES_STREAM_SQL, data_dir("odd"))
     assert problem is None, problem
+
+
+def test_ledger_stream_reads_a_folder_of_files(spark, scratch_dir):
+    from lakeshift.streaming.ledger_stream import outcome_stream_ledger_query
+
+    folder_tables(data_dir("odd"), scratch_dir)
+    problem = diff(outcome_stream_ledger_query(spark, scratch_dir), LEDGER_STATE_REBUILD_SQL, data_dir("odd"))
+    assert problem is None, problem
