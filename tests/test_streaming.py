@@ -1,9 +1,11 @@
 """Streams resume from their checkpoint without losing or repeating rows."""
 
+import datetime as dt
+
 import duckdb
 
 from lakeshift.operators.outcomes import LEDGER_STATE_REBUILD_SQL
-from lakeshift.sources.tables import table_path
+from lakeshift.sources.tables import SCHEMAS, table_path
 from lakeshift.streaming.ledger_stream import read_state, start_outcome_ledger_stream
 from lakeshift.streaming.progress_stream import PROGRESS_STREAM_COUNTS_SQL, start_progress_stream
 from lakeshift.testing import diff, duckdb_rows, spark_rows
@@ -78,28 +80,40 @@ def test_new_file_stream_restarts_without_repeating_output(spark, scratch_dir):
     assert problem is None, problem
 
 
-def folder_tables(root, folder):
-    """The tables that the streams read, each as a folder of three files."""
-    import os
+def folder_tables(spark, folder):
+    """Small made-up tables for the streams, each stored as a folder of several files."""
+    day = lambda n: dt.datetime(2024, 1, n)
+
+    def save(name, rows):
+        spark.createDataFrame(rows, SCHEMAS[name]).repartition(3).write.parquet(f"{folder}/{name}.parquet")
 
-    for name in ("clone_outcomes", "storage_listing", "file_manifest"):
-        os.makedirs(f"{folder}/{name}.parquet")
-        for i in range(3):
-            duckdb.sql(f"COPY (SELECT * FROM '{table_path(root, name)}' t WHERE hash(t) % 3 = {i}) "
-                       f"TO '{folder}/{name}.parquet/part-{i}.parquet' (FORMAT PARQUET)")
+    def outcome(table, run, error=None):
+        return ("DB", "x://db", f"DB.{table}", f"x://db/{table}", f"y://db/{table}", "COPY", 5, 5, error, "label", day(run), day(run), 1)
+
+    save("clone_outcomes", [outcome("t1", 1, "boom"), outcome("t1", 2), outcome("t2", 1), outcome("t3", 2, "boom")])
+    save("file_manifest", [("x://db/t1/a.parquet", 1, "x://db/t1", None, 9, 5, day(1), day(1)), ("x://db/t2/a.parquet", 2, "x://db/t2", None, 9, 5, day(1), day(1))])
+    save("storage_listing", [(f"x://db/{path}", 9, day(1), day(2)) for path in ("t1/a.parquet", "t1/b.parquet", "t2/a.parquet", "t2/c.parquet", "t3/a.parquet")])
 
 
 def test_new_file_stream_reads_a_folder_of_files(spark, scratch_dir):
-    from lakeshift.streaming.listing_stream import NEW_SOURCE_FILES_STREAM_SQL, new_source_files_stream_query
+    from lakeshift.streaming.listing_stream import new_source_files_stream_query
 
-    folder_tables(data_dir("odd"), scratch_dir)
-    problem = diff(new_source_files_stream_query(spark, scratch_dir), NEW_SOURCE_FILES_STREAM_SQL, data_dir("odd"))
-    assert problem is None, problem
+    folder_tables(spark, scratch_dir)
+    found = new_source_files_stream_query(spark, scratch_dir).select("path", "table_location").collect()
+    assert sorted(map(tuple, found)) == [("x://db/t1/b.parquet", "x://db/t1"), ("x://db/t2/c.parquet", "x://db/t2")]
 
 
 def test_ledger_stream_reads_a_folder_of_files(spark, scratch_dir):
     from lakeshift.streaming.ledger_stream import outcome_stream_ledger_query
 
-    folder_tables(data_dir("odd"), scratch_dir)
-    problem = diff(outcome_stream_ledger_query(spark, scratch_dir), LEDGER_STATE_REBUILD_SQL, data_dir("odd"))
-    assert problem is None, problem
+    folder_tables(spark, scratch_dir)
+    state = outcome_stream_ledger_query(spark, scratch_dir).select("table_name", "status", "run_time").collect()
+    assert sorted((r.table_name, r.status, r.run_time.day) for r in state) == [("db.t1", "copied", 2), ("db.t2", "copied", 1), ("db.t3", "failed", 2)]
+
+
+def test_progress_stream_reads_a_folder_of_files(spark, scratch_dir):
+    from lakeshift.streaming.progress_stream import progress_stream_counts_query
+
+    folder_tables(spark, scratch_dir)
+    counts = progress_stream_counts_query(spark, scratch_dir).collect()
+    assert sorted((r.window_start.day, r.db_name, r.n_rows, r.n_copied, r.n_failed) for r in counts) == [(1, "db", 2, 1, 1), (2, "db", 2, 1, 1)]
