@@ -7,6 +7,9 @@ failures), and the plan-time manifest against the storage listing (files gone or
 rewritten). A Spark ML logistic regression is trained on a random 80% of tables and
 scored on the other 20% (area under the ROC curve, reported with every row), then
 applied to every planned copy, so the next run can order or pre-check by risk.
+
+Training and evaluation read the examples many times. They are therefore stored first, with
+one row per table, so that the manifest and the listing are joined only once.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from lakeshift.operators.inventory import catalog_rows
 from lakeshift.operators.outcomes import latest_rows
 from lakeshift.operators.plan import relocation_plan
 from lakeshift.operators.storage import manifest_files
+from lakeshift.sources.ledger_store import materialise
 from lakeshift.sources.tables import Tables
 
 FEATURES = (
@@ -69,7 +73,12 @@ def training_examples(t: Tables) -> DataFrame:
 
 
 def fit_risk_model(t: Tables):
-    examples = training_examples(t).join(table_features(t), "table_key").fillna(0.0, list(FEATURES))
+    return fit_examples(training_examples(t), table_features(t))
+
+
+def fit_examples(settled: DataFrame, features: DataFrame):
+    """The model, its held-out AUC, and the numbers of training and held-out tables."""
+    examples = materialise(settled.join(features, "table_key").fillna(0.0, list(FEATURES)))
     train, test = examples.randomSplit([0.8, 0.2], seed=SEED)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),
@@ -83,12 +92,13 @@ def fit_risk_model(t: Tables):
 
 def failure_risk_model(t: Tables, **plan_params) -> DataFrame:
     """Planned copies with their predicted failure probability and the model's held-out AUC."""
-    model, auc, n_train, n_test = fit_risk_model(t)
+    settled, features = materialise(training_examples(t)), materialise(table_features(t))
+    model, auc, n_train, n_test = fit_examples(settled, features)
     plan = relocation_plan(t, **plan_params).filter(F.col("action") == "copy").withColumn(
         "table_key", F.lower("table_name")
     )
-    history = training_examples(t).select("table_key", "prior_attempts", "prior_failures")
-    planned = plan.join(table_features(t), "table_key", "left").join(history, "table_key", "left").fillna(
+    history = settled.select("table_key", "prior_attempts", "prior_failures")
+    planned = plan.join(features, "table_key", "left").join(history, "table_key", "left").fillna(
         0.0, list(FEATURES)
     )
     scored = model.transform(planned)

@@ -41,3 +41,23 @@ def test_model_scores_every_planned_copy_on_odd_rows(spark):
     planned = relocation_plan(t).filter("action = 'copy'").count()
     assert len(scored) == planned
     assert all(0.0 <= r.failure_probability <= 1.0 for r in scored)
+
+
+def test_manifest_is_joined_once(spark, monkeypatch):
+    """However often training reads its examples: each read of a manifest row is counted."""
+    from lakeshift.operators import risk
+
+    from conftest import data_dir
+
+    t = Tables(spark, data_dir("sf0.001"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for batch in rows:
+            reads.add(batch.num_rows)
+            yield batch
+
+    files = risk.manifest_files(t)
+    monkeypatch.setattr(risk, "manifest_files", lambda t: files.mapInArrow(counted, files.schema))
+    assert risk.failure_risk_model(t).count() > 0
+    assert reads.value == files.count()
