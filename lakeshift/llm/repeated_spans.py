@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.llm.hashing import BASE, INVERSE, VALUES, chunks, mix, powers, text_bytes
-from lakeshift.llm.suffix_order import suffix_array
+from lakeshift.llm.suffix_order import IN_SLICE, suffix_array
 from lakeshift.llm.tables import read_corpus, saved
 
 LENGTH = 200
@@ -32,6 +32,15 @@ def prefix_sums(raw: np.ndarray) -> np.ndarray:
     return sums
 
 
+def window_hashes(raw: np.ndarray) -> np.ndarray:
+    """A hash of the LENGTH bytes from every place on, computed slice by slice."""
+    hashes = np.empty(max(len(raw) - LENGTH + 1, 0), np.uint64)
+    for a in range(0, len(hashes), IN_SLICE):
+        sums = prefix_sums(raw[a: a + IN_SLICE + LENGTH - 1])
+        np.multiply(sums[LENGTH:] - sums[:-LENGTH], powers(INVERSE, len(sums) - LENGTH), out=hashes[a: a + IN_SLICE])
+    return hashes
+
+
 def sliding(values: np.ndarray, span: int, extreme) -> np.ndarray:
     """np.minimum or np.maximum over every ``span`` neighbouring values."""
     width = 1
@@ -81,17 +90,27 @@ def repeated_windows(parts: list[bytes], copies: list[int]) -> list[list[int]]:
     sizes = np.array([len(p) for p in parts])
     joined = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8)
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])
-    text = joined.astype(np.uint16) + np.uint16(2)
+    text = np.zeros(len(joined) + 1, np.uint16)
+    np.add(joined, 2, out=text[:-1], dtype=np.uint16)
     text[begins[1:] - 1] = 1
-    order = suffix_array(np.append(text, np.uint16(0)), LENGTH)[1:]
-    room = np.repeat(begins[1:] - 1, sizes + 1) - np.arange(len(text))
-    order = order[room[order] >= LENGTH]
-    sums = prefix_sums(joined)
-    value = (sums[order + LENGTH] - sums[order]) * powers(INVERSE, len(joined) + 1)[order]
-    same = value[1:] == value[:-1]
-    repeated = np.zeros(len(text) + 1, bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
+    order = suffix_array(text, LENGTH)[1:]
+    # Only windows inside one segment count.
+    whole = np.zeros(len(text), bool)
+    for begin, size in zip(begins.tolist(), sizes.tolist()):
+        whole[begin: begin + size - LENGTH + 1] = True
+    del text
+    hashes = window_hashes(joined)
+    repeated = np.zeros(len(joined) + 1, bool)
+    last = order[:0]
+    for a in range(0, len(order), IN_SLICE):
+        part = order[a: a + IN_SLICE]
+        part = np.concatenate([last, part[whole[part]]])
+        value = hashes[part]
+        same = value[1:] == value[:-1]
+        repeated[part[1:][same]] = True
+        repeated[part[:-1][same]] = True
+        last = part[-1:]
+    del order, hashes, whole
     for k in np.flatnonzero(np.array(copies) > 1).tolist():
         repeated[begins[k]: begins[k] + sizes[k] - LENGTH + 1] = True
     edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0))

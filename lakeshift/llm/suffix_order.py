@@ -16,6 +16,8 @@ import numpy as np
 
 # A text of up to so many characters is sorted in memory.
 IN_MEMORY = 1 << 24
+# Passes over a whole order take so many entries at a time.
+IN_SLICE = 1 << 20
 
 
 def scratch(n: int, dtype) -> np.ndarray:
@@ -26,23 +28,34 @@ def scratch(n: int, dtype) -> np.ndarray:
         return np.memmap(file, dtype, "w+", shape=(n,))
 
 
+def places(n: int) -> type:
+    """The smallest integer type that holds every place in a text of ``n`` characters."""
+    return np.int32 if n < 2**31 else np.int64
+
+
 def rising(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next one. The last character must be the
     smallest and occur once."""
     up = np.ones(len(text), bool)
-    differs = np.flatnonzero(text[1:] != text[:-1])
-    # A run of equal characters rises or falls with the first one that differs after it.
-    runs = np.diff(differs, prepend=-1)
-    up[: differs[-1] + 1] = np.repeat(text[differs + 1] > text[differs], runs)
+    for begin in reversed(range(0, len(text) - 1, IN_SLICE)):
+        part = text[begin: begin + IN_SLICE + 1]
+        own = up[begin: begin + len(part) - 1]
+        own[:] = up[begin + len(part) - 1]
+        differs = np.flatnonzero(part[1:] != part[:-1])
+        if len(differs):
+            # A run of equal characters rises or falls with the first one that differs after it.
+            runs = np.diff(differs, prepend=-1)
+            own[: differs[-1] + 1] = np.repeat(part[differs + 1] > part[differs], runs)
     return up
 
 
 def induced(text: np.ndarray, up: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """The suffix array that the LMS suffixes ``seeds`` induce, in the order they are given."""
-    sizes = np.bincount(text)
+    n_chars = int(text.max()) + 1
+    sizes = sum(np.bincount(text[a: a + IN_SLICE], minlength=n_chars) for a in range(0, len(text), IN_SLICE))
     first = np.concatenate([[0], np.cumsum(sizes)])
     used = np.flatnonzero(sizes).tolist()
-    order = scratch(len(text), np.int64)
+    order = scratch(len(text), places(len(text)))
 
     by_char = seeds[np.argsort(text[seeds], kind="stable")]
     ends = np.concatenate([[0], np.cumsum(np.bincount(text[seeds], minlength=len(sizes)))])
@@ -89,19 +102,28 @@ def induced(text: np.ndarray, up: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return order
 
 
-def ranks_order(ranks: np.ndarray, depth: int) -> np.ndarray:
-    """The suffixes of ``ranks`` in order of their first ``depth`` entries or more, by doubling."""
-    rank, reach = ranks.astype(np.int64), 1
-    while True:
-        ahead = np.concatenate([rank[reach:] + 1, np.zeros(min(reach, len(rank)), np.int64)])
-        both = rank * (len(rank) + 2) + ahead
-        order = np.argsort(both, kind="stable")
-        step = np.concatenate([[0], np.cumsum(both[order][1:] != both[order][:-1])])
-        rank = np.empty_like(rank)
-        rank[order] = step
+def settled(order: np.ndarray, same: np.ndarray, depth: int) -> np.ndarray:
+    """Put the suffixes of a string of ranks in order of their first ``depth`` ranks or more.
+
+    ``order`` has them by their first rank, and ``same`` tells which have that of the one
+    before. Doubling the length compared, only those that are still equal are sorted again.
+    """
+    at = np.arange(len(order), dtype=order.dtype)
+    rank = np.empty_like(at)
+    rank[order] = np.maximum.accumulate(np.where(same, 0, at))
+    equal, reach = at[same | np.append(same[1:], False)], 1
+    while reach < depth and len(equal):
+        own = order[equal]
+        ahead = own.astype(np.int64) + reach
+        both = rank[own].astype(np.int64) * (len(order) + 1) + np.where(ahead < len(order), rank[np.minimum(ahead, len(order) - 1)] + 1, 0)
+        sort = np.argsort(both, kind="stable")
+        own, both = own[sort], both[sort]
+        same = np.concatenate([[False], both[1:] == both[:-1]])
+        order[equal] = own
+        rank[own] = np.maximum.accumulate(np.where(same, 0, equal))
+        equal = equal[same | np.append(same[1:], False)]
         reach *= 2
-        if reach >= depth or step[-1] == len(rank) - 1:
-            return order
+    return order
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -110,19 +132,22 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     ``text`` holds small unsigned integers; the last is 0 and occurs nowhere else.
     """
     up = rising(text)
-    lms = np.flatnonzero(up[1:] & ~up[:-1]) + 1
+    lms = (np.flatnonzero(up[1:] & ~up[:-1]) + 1).astype(places(len(text)))
     if len(lms) < 2:
         return induced(text, up, lms)
     order = induced(text, up, lms)
     is_lms = np.zeros(len(text), bool)
     is_lms[lms] = True
-    ordered = np.asarray(order[is_lms[order]])
+    ordered = np.concatenate([part[is_lms[part]] for part in np.array_split(order, len(order) // IN_SLICE + 1)])
+    del order, is_lms
+    numbers = np.empty(len(text), lms.dtype)
+    numbers[lms] = np.arange(len(lms))
+    number = numbers[ordered]
+    del numbers
     # The text from one LMS suffix to the next, compared between neighbours in the order.
-    stop = np.empty(len(text), np.int64)
-    stop[lms] = np.append(lms[1:], len(text) - 1) + 1
-    sizes = stop[ordered] - ordered
+    sizes = (np.diff(lms, append=lms.dtype.type(len(text) - 1)) + 1)[number]
     same = np.concatenate([[False], sizes[1:] == sizes[:-1]])
-    longest, left = int(sizes.max()), np.flatnonzero(same)
+    longest, left = int(sizes.max()), np.flatnonzero(same).astype(lms.dtype)
     for k in range(longest):
         left = left[sizes[left] > k]
         if not len(left):
@@ -130,8 +155,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         differ = text[ordered[left] + k] != text[ordered[left - 1] + k]
         same[left[differ]] = False
         left = left[~differ]
-    rank = np.empty(len(text), np.int64)
-    rank[ordered] = np.cumsum(~same) - 1
+    del sizes, left
     if same.any():
-        ordered = lms[ranks_order(rank[lms], depth)]
+        del ordered
+        # LMS suffixes are two characters apart at least.
+        ordered = lms[settled(number, same, (depth + 1) // 2)]
     return induced(text, up, ordered)

@@ -74,6 +74,21 @@ def test_suffix_array_matches_sorting():
         assert suffix_order.suffix_array(np.array(text, np.uint16), 10**6).tolist() == expected
 
 
+def test_sorting_a_shard_takes_few_bytes_for_each_of_its_own():
+    import tracemalloc
+
+    letters = random.Random(5)
+    parts = [bytes(letters.choices(b"abcdefgh ", k=500)) for _ in range(8000)]
+    parts[7] = parts[3][:300] + parts[7][300:]
+    repeated_spans.repeated_windows(parts[:2], [1, 1])
+    tracemalloc.start()
+    found = repeated_spans.repeated_windows(parts, [1] * len(parts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {k: edges for k, edges in enumerate(found) if edges} == {3: [0, 101], 7: [0, 101]}
+    assert peak < 40 * 500 * len(parts)
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     import numpy as np
     from tokenizers import Tokenizer
