@@ -24,13 +24,27 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton ton
          "cent cents dollar dollars euro euros percent degrees").split()
 # Words other than placeholders that a window must have to say anything about its source.
 LITERALS = 4
-
+# Texts are worked on in pieces with the windows of so many words, so memory doesn't grow
+# with the longest text.
+PIECE = 4096
 
 # The bitmap of benchmark windows has so many entries of 64 bits: 2 MB. A larger benchmark
 # lets more windows through to the join, which decides.
 BITMAP = 1 << 18
 
 
+def any_of(words: list[str]) -> str:
+    """A pattern for all of ``words`` in which each letter is compared once, as in a tree."""
+    rest: dict[str, list[str]] = {}
+    for word in filter(None, words):
+        rest.setdefault(word[0], []).append(word[1:])
+    branches = "|".join(letter + any_of(ends) for letter, ends in rest.items())
+    return f"(?:{branches})" + "?" * ("" in words) if rest else ""
+
+
+A_UNIT = f"(?<= )(?=[{''.join(sorted({unit[0] for unit in UNITS}))}]){any_of(UNITS)}(?= )"
+
+
 def template(words: Column, openers: bool) -> Column:
     """One template word for each of ``words``. Capitalised words after a small letter or
     comma are names, and with ``openers`` all capitalised words; case and punctuation are
@@ -39,16 +53,32 @@ def template(words: Column, openers: bool) -> Column:
     text = F.regexp_replace(text, r"(?<= )\p{Lu}[\p{L}'’-]*" if openers else r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}'’-]*", NAME)
     text = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     text = F.lower(F.regexp_replace(text, r"""[.,;:!?"'()]+""", ""))
-    text = F.regexp_replace(text, f"(?<= )(?:{'|'.join(UNITS)})(?= )", UNIT)
+    text = F.regexp_replace(text, A_UNIT, UNIT)
     return F.split(F.substring(text, 2, F.length(text) - 2), " ")
 
 
 def with_templates(texts: DataFrame, openers: bool) -> DataFrame:
-    """Replace ``text`` by its ``words``, ``template`` and ``windows``; a null text has none."""
-    df = texts.withColumn("words", words_of(single_spaced(F.coalesce("text", F.lit(""))))).drop("text")
+    """Replace ``text`` by pieces with their first word's place ``begin``, ``words``,
+    ``template`` and ``windows``; a null text has no windows.
+
+    A piece begins with the last window of the one before, as a name is told by the word
+    before it; see :func:`by_window`."""
+    kept = [c for c in texts.columns if c != "text"]
+    df = texts.select(*kept, words_of(single_spaced(F.coalesce("text", F.lit("")))).alias("words"))
+    begins = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(PIECE))
+    pieces = F.transform(begins, lambda at: F.struct(at.alias("begin"), F.slice("words", at + 1, PIECE + WINDOW).alias("words")))
+    df = df.select(*kept, F.explode_outer(pieces).alias("piece")).select(*kept, "piece.begin", "piece.words")
     return with_windows(df.withColumn("template", template(F.col("words"), openers)), "template", "windows")
 
 
+def by_window(pieces: DataFrame) -> DataFrame:
+    """One row for each ``window``, with its ``place`` in the piece and ``at`` in the text."""
+    # The outer form of posexplode: the plain one adds a filter on the windows, which Spark
+    # would move below their computation, repeating it for every word.
+    rows = pieces.select(*[c for c in pieces.columns if c != "windows"], F.posexplode_outer("windows").alias("place", "window"))
+    return rows.where((F.col("place") > 0) | (F.col("begin") == 0)).withColumn("at", F.col("begin") + F.col("place"))
+
+
 def bitmap(windows: DataFrame) -> Column:
     """One value, an array of BITMAP numbers of 64 bits, with a bit set for each ``window``."""
     bits = windows.select(F.pmod("window", F.lit(64 * BITMAP)).alias("bit"))
@@ -63,7 +93,7 @@ def may_hold(bits: Column, window: Column) -> Column:
 
 
 def slots(at: Column) -> Column:
-    """Placeholders of the window that begins at ``at``, with the words behind them in
+    """Placeholders of the window that begins at ``at`` in its piece, with the words behind them in
     small letters, without punctuation around them or a possessive ending."""
     part = F.slice("template", at + 1, WINDOW)
     bare = lambda word: F.regexp_replace(F.lower(word), r"""^[.,;:!?"'()]+|(?:['’]s)?[.,;:!?"'’()]*$""", "")
@@ -81,9 +111,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1)
     or documents under eight words. ``benchmark`` has ``item_id`` and ``text``.
     """
     def known(openers: bool) -> DataFrame:
-        items = with_templates(benchmark.select("item_id", "text").distinct(), openers)
-        items = items.select("item_id", F.posexplode_outer("windows").alias("item_at", "window"), "words", "template")
-        return items.withColumn("item_slots", slots(F.col("item_at"))).drop("words", "template")
+        items = by_window(with_templates(benchmark.select("item_id", "text").distinct(), openers))
+        return items.select("item_id", F.col("at").alias("item_at"), "window", slots(F.col("place")).alias("item_slots"))
 
     # Where no name opens a sentence, both templates give the same windows.
     items = known(False).unionByName(known(True)).distinct()
@@ -93,10 +122,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 1)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
 
     def met(openers: bool) -> DataFrame:
-        # The outer form of posexplode: the plain one adds a filter on the windows, which Spark
-        # would move below their computation, repeating it for every word.
-        windows = with_templates(keyed, openers).select("key", "doc_id", "words", "template", F.posexplode_outer("windows").alias("at", "window"))
-        return windows.where(may_hold(bits, F.col("window"))).select("key", "doc_id", "at", "window", slots(F.col("at")).alias("doc_slots"))
+        windows = by_window(with_templates(keyed, openers)).where(may_hold(bits, F.col("window")))
+        return windows.select("key", "doc_id", "at", "window", slots(F.col("place")).alias("doc_slots"))
 
     hit = saved(met(False).unionByName(met(True)).distinct(), "template-hits")
     pairs = hit.join(items, "window").select(

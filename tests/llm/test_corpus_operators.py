@@ -122,6 +122,20 @@ def test_values_that_were_equal_by_chance_and_punctuation_do_not_hide_a_question
     assert sorted((r.doc_id, r.item_id, r.n_changed) for r in found) == [(1, 5, 2), (2, 6, 0)]
 
 
+def test_questions_in_a_long_text_are_found_across_its_pieces(spark):
+    # Made-up questions and filler.
+    question = "yesterday Anna bought 12 red apples and then Anna ate half of them how many are left"
+    size, words = template_match.PIECE, question.replace("12", "30").split()
+    rows = [(d, " ".join(["filler"] * at + words + ["filler"] * size)) for d, at in enumerate((0, size - 8, size - 1, size, size + 1, 2 * size - 3))]
+    items = spark.createDataFrame([(5, question)], "item_id long, text string")
+    found = template_match.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    whole = len(words) - template_match.WINDOW + 1
+    assert {(r.doc_id, r.position, r.n_changed) for r in found} == {(d, text.split().index("yesterday"), 1) for d, text in rows}
+    assert len({r.n_windows for r in found}) == 1 and found[0].n_windows >= whole
+    pieces = template_match.with_templates(spark.createDataFrame(rows, "doc_id long, text string"), False)
+    assert max(len(r.words) for r in pieces.select("words").collect()) <= size + template_match.WINDOW
+
+
 def test_targets_stop_at_twice_the_size(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 1000)], "source string, source_size long")
     targets = {r.source: r.target for r in source_mixing.source_targets(sizes).collect()}
