@@ -1,9 +1,13 @@
 """Catalog listing, storage listing, manifests and guarded scans on a scratch catalog."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshift.operators.snapshots import table_files
 from lakeshift.sources.catalog import database_inventory, table_inventory
+from lakeshift.sources.filesystem import FileSystem
 from lakeshift.sources.storage import capture_manifest, guarded_scan, list_files
 
 
@@ -62,3 +66,34 @@ def test_tables_from_catalog_views_get_declared_types(spark):
     t = Tables.from_catalog(spark, {"clone_outcomes": "ops_outcomes"})
     assert t.clone_outcomes.schema == SCHEMAS["clone_outcomes"]
     assert ledger_state_rebuild(t).count() > 0
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, scratch_dir):
+    folders = []
+    for i in range(40):
+        os.makedirs(f"{scratch_dir}/db/t{i}")
+        with open(f"{scratch_dir}/db/t{i}/part-0", "w") as handle:
+            handle.write("x")
+        folders.append((f"db.t{i}", f"{scratch_dir}/db/t{i}"))
+    sc = spark.sparkContext
+    sc.setJobGroup("many-folders", "many folders")
+    files = table_files(spark, [*folders, ("db.gone", f"{scratch_dir}/db/gone")])
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("many-folders") for s in tracker.getJobInfo(j).stageIds]
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism < len(folders)
+    assert sorted(r.table_name for r in files.collect()) == sorted(name for name, _ in folders)
+
+
+def test_paths_are_looked_up_together_whatever_their_names(spark, scratch_dir):
+    fs = FileSystem(spark)
+    names = ["plain", "user@host/k=v", "a b", "c,d", "e{f,g}", "h*", "ü", "50%", ".hidden", "x..y"]
+    for name in names:
+        os.makedirs(f"{scratch_dir}/{name}")
+    here = [f"{scratch_dir}/{name}" for name in names] + [f"file:{scratch_dir}/plain", f"file://{scratch_dir}/plain/"]
+    gone = [f"{scratch_dir}/{name}" for name in ("plai", "plain/x", "h", "e", "user@host/k")]
+    assert fs.existing(here + gone) == set(here)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in here + gone:
+        qualified = path(name).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path(name)).toString()
+        assert (fs.qualify(name), fs.uri(name)) == (qualified, path(qualified).toUri().toString())
